@@ -23,7 +23,7 @@ def parse_dmy_date(text: Column) -> Column:
     give null.
     """
     trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    return F.when(trimmed.rlike(_DMY_SHAPE), F.try_to_date(trimmed, F.lit("d/M/yyyy")))
+    return F.when(trimmed.rlike(_DMY_SHAPE), F.try_to_date(trimmed, "d/M/yyyy"))
 
 
 def is_bad_dmy_date(text: Column) -> Column:
