@@ -387,3 +387,35 @@ def silver_csv_export_job(spark: SparkSession, root: str) -> DataFrame:
     silver_csv_export(silver(spark, root), path)
     return read_csv_lines(spark, path, "family")
 
+
+
+def choose_sources(file_table: DataFrame, readable: DataFrame) -> DataFrame:
+    """Per file, the first readable location: the primary, else a non-null fallback, else none.
+
+    `readable` lists the locations that can be read (column `uri`); both checks
+    are joins, so no location is probed from the driver one by one.
+    """
+    ok = readable.select(F.col("uri")).distinct()
+    primary_ok = ok.select(F.col("uri").alias("primary_uri"), F.lit(True).alias("primary_ok"))
+    fallback_ok = ok.select(F.col("uri").alias("fallback_uri"), F.lit(True).alias("fallback_ok"))
+    joined = file_table.join(primary_ok, "primary_uri", "left").join(fallback_ok, "fallback_uri", "left")
+    chosen = F.when(F.col("primary_ok"), F.col("primary_uri")).when(F.col("fallback_ok"), F.col("fallback_uri"))
+    source = F.when(F.col("primary_ok"), "primary").when(F.col("fallback_ok"), "fallback").otherwise("none")
+    return joined.select("file_name", chosen.alias("chosen_uri"), source.alias("source"))
+
+
+def source_fallback_job(spark: SparkSession, root: str, readable: DataFrame | None = None) -> DataFrame:
+    """Choose each file's location; by default every fallback copy is readable and no primary is.
+
+    Files with no readable location are reported and skipped; the run fails
+    only when no file can be read at all.
+    """
+    file_table = files(spark, root)
+    if readable is None:
+        readable = file_table.select(F.col("fallback_uri").alias("uri")).filter(F.col("uri").isNotNull())
+    out = choose_sources(file_table, readable)
+    if out.filter(F.col("source") != "none").isEmpty() and not file_table.isEmpty():
+        raise RuntimeError("no received CSV file can be read from any location")
+    for row in out.filter(F.col("source") == "none").select("file_name").collect():
+        print(f"[source] skipped {row['file_name']}: no readable location")
+    return out
