@@ -101,3 +101,8 @@ def derive_update_time(quote_date: Column, base_ms: int, anchor: str) -> Column:
 def is_weekday(date: Column) -> Column:
     """Monday to Friday (weekday() counts Monday as 0)."""
     return F.weekday(date) < 5
+
+
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal from a naive Python datetime, built from its text so no zone applies."""
+    return F.lit(None).cast("timestamp_ntz") if value is None else F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

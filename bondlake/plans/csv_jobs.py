@@ -199,11 +199,11 @@ def net_load(rows: DataFrame, file_table: DataFrame) -> tuple[DataFrame, bool]:
     Returns the rows and whether the tables must be emptied first. Only the
     position of the last replace file reaches the driver.
     """
-    order = F.struct("received_at", "file_name")
+    order = F.struct(F.unix_micros("received_at").alias("t"), F.col("file_name").alias("f"))
     last = file_table.filter(F.lower(F.col("load_mode")) == "replace").agg(F.max(order).alias("m")).first()["m"]
     if last is None:
         return rows, False
-    kept = file_table.filter(order >= F.struct(F.lit(last["received_at"]), F.lit(last["file_name"]))).select("file_name")
+    kept = file_table.filter(order >= F.struct(F.lit(last["t"]).alias("t"), F.lit(last["f"]).alias("f"))).select("file_name")
     return rows.join(kept, "file_name", "left_semi"), True
 
 

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bondlake.functions.dates import ntz_to_epoch_ms
+from bondlake.functions.dates import ntz_literal, ntz_to_epoch_ms
 from bondlake.operators import topics
 from bondlake.schemas import PRICE_COLUMNS, RECORD_COLUMNS, topic_of_table
 from bondlake.session import run_folder
@@ -114,8 +114,8 @@ def incremental_capture_job(spark: SparkSession, root: str) -> DataFrame:
     for table, (low, high) in fixed.items():
         polled = capture_window(
             rows.filter(F.col("source_table") == table),
-            F.lit(low).cast("timestamp_ntz"),
-            F.lit(high).cast("timestamp_ntz"),
+            ntz_literal(low),
+            ntz_literal(high),
         )
         polled.write.mode("append").parquet(f"{folder}/rows")
         save_mark(spark, f"{folder}/marks", table, high)
