@@ -54,6 +54,16 @@ def gold(spark: SparkSession, root: str) -> DataFrame:
     return gold_ops.summarize(silver(spark, root))
 
 
+def family_gold(bronze_df: DataFrame, family: str) -> DataFrame:
+    """One family's Gold (without `family`), reading only that family's topic from Bronze.
+
+    The topic filter is a plain column predicate, so it reaches the Parquet
+    scan as a pushed filter and each family's branch processes only its rows.
+    """
+    rows = bronze_df.filter(F.col("topic") == TOPIC_OF_FAMILY[family])
+    return gold_ops.summarize(refine_to_silver(rows).drop("family"), by=("Tipo",))
+
+
 # --- writing layers -------------------------------------------------------------------------
 
 
@@ -133,8 +143,8 @@ def gold_ranking_sql_job(spark: SparkSession, root: str) -> DataFrame:
     Nothing is written: Silver and Gold stay lazy and Catalyst plans the whole
     flow as two shuffles (business key, then bond name) and a final sort.
     """
-    per_family = gold(spark, root)
-    frames = [per_family.filter(F.col("family") == f).drop("family") for f in FAMILIES]
+    source = bronze(spark, root)
+    frames = [family_gold(source, f) for f in FAMILIES]
     return gold_ops.rank_by_mean_price(
         spark,
         gold_ops.union_by_name(frames),
@@ -189,10 +199,10 @@ def parquet_sink_job(spark: SparkSession, root: str) -> DataFrame:
 
 def union_families_job(spark: SparkSession, root: str) -> DataFrame:
     """Bag union of the two families' Gold tables, matched by column name."""
-    per_family = gold(spark, root)
-    ipca = per_family.filter(F.col("family") == "ipca").select("Tipo", *GOLD_MEASURES)
+    source = bronze(spark, root)
+    ipca = family_gold(source, "ipca").select("Tipo", *GOLD_MEASURES)
     # The second input deliberately lists its columns in another order.
-    pre = per_family.filter(F.col("family") == "pre").select(*reversed(GOLD_MEASURES), "Tipo")
+    pre = family_gold(source, "pre").select(*reversed(GOLD_MEASURES), "Tipo")
     return gold_ops.union_by_name([ipca, pre])
 
 
