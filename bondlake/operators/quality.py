@@ -72,10 +72,12 @@ def family_counts(bronze: DataFrame, prefixes: dict[str, str]) -> DataFrame:
 def key_version_audit(bronze: DataFrame) -> DataFrame:
     """Per family and business key: rows, invalid rows, distinct versions, newest valid stamp, kept price.
 
-    Rows are hash-partitioned once on (family, key); the distinct-row count and
-    the per-key summary both reuse that partitioning, so there is one shuffle.
+    Both steps aggregate map-side first: identical rows collapse before the
+    first shuffle, and each task sends one partial summary per key before the
+    second, so a key holding a large share of the rows never arrives as raw
+    rows in a single task.
     """
-    rows = with_family(bronze).select("family", *RECORD_COLUMNS).repartition("family", *BUSINESS_KEY)
+    rows = with_family(bronze).select("family", *RECORD_COLUMNS)
     distinct_rows = rows.groupBy("family", *RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     valid = is_valid()
     ordered = F.struct(
@@ -90,26 +92,34 @@ def key_version_audit(bronze: DataFrame) -> DataFrame:
     )
 
 
-def late_versions(bronze: DataFrame) -> DataFrame:
+def late_versions(bronze: DataFrame, chunk: int = 100_000) -> DataFrame:
     """Records that landed after a newer version of their key had landed in the same topic.
 
-    Copies of a record share every column, so one hash partitioning on
-    (topic, key) serves both the copy removal and the running maximum.
+    "Newer earlier" is a prefix maximum of dt_update in offset order per
+    (topic, key). To keep a hot key from landing in one task, offsets are cut
+    into chunks: a running maximum inside each (topic, key, chunk), plus the
+    maximum of all earlier chunks, computed over one row per chunk. Copies are
+    removed first by (topic, offset), which spreads evenly.
     """
     cols = ["topic", "record_offset", *BUSINESS_KEY, "dt_update"]
     records = (
         bronze.select(*cols)
         .filter(F.col("dt_update").isNotNull())
-        .repartition("topic", *BUSINESS_KEY)
-        .distinct()
-    )
-    earlier = (
-        Window.partitionBy("topic", *BUSINESS_KEY)
-        .orderBy("record_offset")
-        .rowsBetween(Window.unboundedPreceding, -1)
+        .dropDuplicates(["topic", "record_offset"])
+        .withColumn("chunk", F.floor(F.col("record_offset") / F.lit(chunk)))
     )
+    group = ["topic", *BUSINESS_KEY]
+    in_chunk = Window.partitionBy(*group, "chunk").orderBy("record_offset").rowsBetween(Window.unboundedPreceding, -1)
+    with_local = records.withColumn("local_max", F.max("dt_update").over(in_chunk))
+    chunk_max = records.groupBy(*group, "chunk").agg(F.max("dt_update").alias("chunk_max"))
+    before = Window.partitionBy(*group).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prior = chunk_max.withColumn("prior_max", F.max("chunk_max").over(before)).drop("chunk_max")
+    l, r = with_local.alias("l"), prior.alias("r")
+    cond = [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in group + ["chunk"]]
+    joined = l.join(r, cond, "left").select("l.*", F.col("r.prior_max"))
+    newer = F.greatest(F.col("local_max"), F.col("prior_max"))
     return (
-        records.withColumn("newer_dt_update", F.max("dt_update").over(earlier))
+        joined.withColumn("newer_dt_update", newer)
         .filter(F.col("newer_dt_update") > F.col("dt_update"))
         .select(*cols, "newer_dt_update")
     )
