@@ -53,9 +53,18 @@ def _is_number(t: Column) -> Column:
     return t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT", *_INTEGER_TYPES)
 
 
+def _type_column(field: str) -> str:
+    return f"_type_{field}"
+
+
+def with_field_types(df: DataFrame) -> DataFrame:
+    """Add each known field's variant type once, so later checks reuse it."""
+    return df.withColumns({_type_column(f): field_type(f) for f in RECORD_COLUMNS + EXTRA_NUMBER_FIELDS})
+
+
 def type_compatible(field: str) -> Column:
     """Whether a field's JSON type is acceptable for its declared column (absent or null always are)."""
-    t = field_type(field)
+    t = F.col(_type_column(field))
     absent = t.isNull() | (t == "VOID")
     if field in PRICE_COLUMNS or field in EXTRA_NUMBER_FIELDS:
         nan_text = (t == "STRING") & (F.try_variant_get(F.col("v"), f"$.{field}", "string") == "NaN")
@@ -84,8 +93,15 @@ def rejection_reason() -> Column:
 
 
 def classify(messages: DataFrame) -> DataFrame:
-    """Distinct messages with their parsed value and rejection reason (null when accepted)."""
-    return with_variant(distinct_messages(messages)).withColumn("reason", rejection_reason())
+    """Distinct messages with their parsed value and rejection reason (null when accepted).
+
+    Classification runs before repeated deliveries are dropped: copies are
+    identical, so the outcome is the same, and the parsing work stays in the
+    scan stage, parallel over the input splits, instead of after the shuffle.
+    """
+    typed = with_field_types(with_variant(messages))
+    classified = typed.withColumn("reason", rejection_reason())
+    return distinct_messages(classified.drop(*[_type_column(f) for f in RECORD_COLUMNS + EXTRA_NUMBER_FIELDS]))
 
 
 def quarantined(classified: DataFrame) -> DataFrame:
