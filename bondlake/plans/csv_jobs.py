@@ -279,7 +279,8 @@ def write_csv_lines(df: DataFrame, path: str, partition_by: str | None = None) -
     The single column is named after the header line, so Spark's CSV writer
     puts the header at the top of every file; the writer's own separator is a
     control character that never occurs, so the formatted line is written
-    verbatim without quoting. Characters outside ISO-8859-1 become '?'.
+    verbatim without quoting; blank trimming, on by default when writing, is
+    switched off so names keep their leading and trailing blanks. Characters outside ISO-8859-1 become '?'.
     """
     cols = [F.col("line").alias(CSV_HEADER_LINE)]
     if partition_by:
@@ -295,6 +296,8 @@ def write_csv_lines(df: DataFrame, path: str, partition_by: str | None = None) -
         .option("escape", "")
         .option("emptyValue", "")
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
     )
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -310,7 +313,8 @@ def read_csv_lines(spark: SparkSession, path: str, partition_by: str | None = No
         .option("sep", "\u0001")
         .option("quote", "")
         .option("escape", "")
-        .option("nullValue", None)
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
     line = F.col(f"`{CSV_HEADER_LINE}`").alias("line")
