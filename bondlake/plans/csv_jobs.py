@@ -118,30 +118,45 @@ def routing_rule_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_file_validation_job(spark: SparkSession, root: str) -> DataFrame:
-    """Per received file: header check, detected versus declared encoding, line outcomes."""
+    """Per received file: header check, detected versus declared encoding, line outcomes.
+
+    Two passes over the lines: one reads only line 1 of each file for the
+    header check; the other decodes every line once, tests its bytes, finds
+    its rejection reason and feeds one partial aggregation per file.
+    """
     f = files(spark, root)
     raw = lines(spark, root)
-    per_encoding = raw.groupBy("file_name").agg(
-        F.bool_and(is_ascii(F.col("line"))).alias("all_ascii"),
-        F.bool_and(is_valid_utf8(F.col("line"))).alias("all_utf8"),
+    declared = f.select("file_name", "declared_encoding")
+    headers = csv_lines.file_headers(csv_lines.decode_lines(raw.filter(F.col("line_no") == 1), f))
+    decoded = raw.join(declared, "file_name", "left").select(
+        "file_name",
+        "line_no",
+        decode_line(F.col("line"), F.col("declared_encoding")).alias("text"),
+        is_ascii(F.col("line")).alias("ascii"),
+        is_valid_utf8(F.col("line")).alias("utf8"),
+    )
+    checked = (
+        decoded.join(headers, "file_name", "left")
+        .withColumn("header_ok", F.coalesce(F.col("header_ok"), F.lit(False)))
+        .withColumn("fields", F.split(F.col("text"), CSV_SEPARATOR, -1))
     )
-    data = csv_lines.with_reason(csv_lines.data_lines(csv_lines.decode_lines(raw, f)))
-    per_outcome = data.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.count_if(F.col("text") == "").alias("blank_lines"),
-        F.count_if(F.col("reason").isNull()).alias("loadable_lines"),
+    checked = checked.withColumn("reason", csv_lines.rejection_reason(checked))
+    data = F.col("line_no") > 1
+    per_file = checked.groupBy("file_name").agg(
+        F.bool_and("ascii").alias("all_ascii"),
+        F.bool_and("utf8").alias("all_utf8"),
+        F.count_if(data).alias("data_lines"),
+        F.count_if(data & (F.col("text") == "")).alias("blank_lines"),
+        F.count_if(data & F.col("reason").isNull()).alias("loadable_lines"),
     )
-    headers = csv_lines.file_headers(csv_lines.decode_lines(raw.filter(F.col("line_no") == 1), f))
     detected = (
         F.when(F.coalesce(F.col("all_ascii"), F.lit(True)), "ASCII")
         .when(F.col("all_utf8"), "UTF-8")
         .otherwise("ISO-8859-1")
     )
     out = (
-        f.select("file_name", "declared_encoding")
-        .join(headers, "file_name", "left")
-        .join(per_encoding, "file_name", "left")
-        .join(per_outcome, "file_name", "left")
+        declared.join(headers, "file_name", "left")
+        .join(per_file, "file_name", "left")
         .withColumn("detected_encoding", detected)
         .withColumn("header_ok", F.coalesce(F.col("header_ok"), F.lit(False)))
         .fillna(0, ["data_lines", "blank_lines", "loadable_lines"])

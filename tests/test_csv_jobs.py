@@ -124,10 +124,31 @@ def test_scan(spark, case):
     assert normalise(got) == normalise(expected)
 
 
-def test_file_validation_adds_up(spark, case):
-    root, (files, _, _, quarantine, loaded) = case
+def detect(raws):
+    if all(b < 128 for raw in raws for b in raw):
+        return "ASCII"
+    try:
+        for raw in raws:
+            raw.decode("utf-8")
+        return "UTF-8"
+    except UnicodeDecodeError:
+        return "ISO-8859-1"
+
+
+def test_file_validation_adds_up(spark, case, data_dir):
+    root, (files, _, header_ok, quarantine, loaded) = case
+    raws = {}
+    for ln in pq.read_table(os.path.join(root, "csv_lines.parquet")).to_pylist():
+        raws.setdefault(ln["file_name"], []).append(bytes(ln["line"]))
     rows = {r["file_name"]: r for r in csv_jobs.csv_file_validation_job(spark, root).collect()}
     assert set(rows) == {f["file_name"] for f in files}
+    for f in files:
+        r = rows[f["file_name"]]
+        found = detect(raws.get(f["file_name"], []))
+        assert r["detected_encoding"] == found
+        assert r["header_ok"] == header_ok.get(f["file_name"], False)
+        declared = f["declared_encoding"]
+        assert r["encoding_mismatch"] == (declared is not None and found != "ASCII" and declared.upper() != found)
     for name, r in rows.items():
         assert r["data_lines"] == r["blank_lines"] + r["loadable_lines"] + r["bad_lines"]
         assert r["loadable_lines"] == sum(1 for fn, _, _ in loaded if fn == name)
