@@ -222,10 +222,6 @@ def net_load(rows: DataFrame, file_table: DataFrame) -> tuple[DataFrame, bool]:
     return rows.join(kept, "file_name", "left_semi"), True
 
 
-def derby_url(name: str) -> str:
-    """An in-memory database private to this JVM, for local runs without a database server."""
-    return f"jdbc:derby:memory:{name};create=true"
-
 
 def csv_ingest_to_source_job(spark: SparkSession, root: str, url: str | None = None) -> DataFrame:
     """Load the CSV files into the two source tables and return both tables read back.
@@ -233,7 +229,7 @@ def csv_ingest_to_source_job(spark: SparkSession, root: str, url: str | None = N
     Lines failing to parse are quarantined with a reason; replace loads truncate
     the tables, keeping their declared definition; row counts are read back.
     """
-    url = url or derby_url(f"ingest_{uuid.uuid4().hex}")
+    url = url or jdbc.derby_url(f"ingest_{uuid.uuid4().hex}")
     data = ingest_lines(spark, root)
     bad = csv_lines.quarantine(data)
     quarantine_path = run_folder(spark, "csv_quarantine")

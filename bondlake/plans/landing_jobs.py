@@ -19,6 +19,7 @@ from bondlake.schemas import PRICE_COLUMNS, RECORD_COLUMNS, topic_of_table
 from bondlake.session import run_folder
 from bondlake.sources import bronze_json, jdbc
 from bondlake.sources.tables import read_table
+from bondlake.streaming import capture
 
 # Stamp given to the injected row with null prices: the derived-stamp base plus a fixed offset.
 INVALID_ROW_STAMP_MS = 1781136000000 + 999000000
@@ -118,16 +119,10 @@ def incremental_capture_job(spark: SparkSession, root: str) -> DataFrame:
             ntz_literal(high),
         )
         polled.write.mode("append").parquet(f"{folder}/rows")
-        save_mark(spark, f"{folder}/marks", table, high)
+        capture.save_mark(spark, f"{folder}/marks", table, high)
     return spark.read.parquet(f"{folder}/rows").select("source_table", *RECORD_COLUMNS)
 
 
-def save_mark(spark: SparkSession, path: str, table: str, mark) -> None:
-    """Append one saved mark (source_table, mark_ts, saved_at)."""
-    spark.createDataFrame(
-        [(table, mark)], "source_table string, mark_ts timestamp_ntz"
-    ).withColumn("saved_at", F.current_timestamp()).write.mode("append").parquet(path)
-
 
 def capture_backlog_job(spark: SparkSession, root: str) -> DataFrame:
     """Per source table: stored mark, rows waiting above it, rows never capturable, newest stamp, mark regressions."""
@@ -169,16 +164,12 @@ def capture_backlog_job(spark: SparkSession, root: str) -> DataFrame:
 # --- JDBC ----------------------------------------------------------------------------------------------
 
 
-def derby_url(name: str) -> str:
-    """An in-memory database private to this JVM, for runs without a database server."""
-    return f"jdbc:derby:memory:{name};create=true"
-
 
 def jdbc_load_job(
     spark: SparkSession, root: str, table: str = "cotacoes_ipca", modes=("replace", "replace", "append"), url: str | None = None
 ) -> DataFrame:
     """Load the table's source rows once per listed mode, reporting the row count after each load."""
-    url = url or derby_url(f"load_{uuid.uuid4().hex}")
+    url = url or jdbc.derby_url(f"load_{uuid.uuid4().hex}")
     batch = source_rows(spark, root).filter(F.col("source_table") == table).select(*RECORD_COLUMNS)
     for mode in modes:
         jdbc.load_quotes(batch, url, table, mode)
@@ -191,7 +182,7 @@ def jdbc_scan_job(
 ) -> DataFrame:
     """Read a quote table back in parallel ranges of its version stamp."""
     if url is None:
-        url = derby_url(f"scan_{uuid.uuid4().hex}")
+        url = jdbc.derby_url(f"scan_{uuid.uuid4().hex}")
         batch = source_rows(spark, root).filter(F.col("source_table") == table).select(*RECORD_COLUMNS)
         jdbc.load_quotes(batch, url, table, "replace")
     low, high = jdbc.stamp_bounds(jdbc.read_quotes(spark, url, table))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from bondlake.operators import gold as gold_ops
 from bondlake.plans import csv_jobs, pipeline_jobs
 from bondlake.plans.refine_jobs import family_gold
+from bondlake.sources import jdbc
 from bondlake.schemas import CSV_SEPARATOR, PRICE_COLUMNS, RECORD_COLUMNS
 from bondlake.streaming import capture
 
@@ -63,7 +64,7 @@ def test_synthetic_export_lines(spark, small):
 
 def test_end_to_end_equals_layers_computed_directly(spark, small):
     ranking = pipeline_jobs.medallion_end_to_end_job(spark, small)
-    url = csv_jobs.derby_url("direct_" + os.urandom(6).hex())
+    url = jdbc.derby_url("direct_" + os.urandom(6).hex())
     source = csv_jobs.csv_ingest_to_source_job(spark, small, url)
     rows = source.filter(F.col("dt_update").isNotNull())
     bronze = None

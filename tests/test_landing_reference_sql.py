@@ -22,3 +22,11 @@ CASES = {
 def test_reference_sql(spark, data_dir, scale, name):
     root = f"{data_dir}/{scale}"
     assert_matches_reference(CASES[name](spark, root), root, name)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_family_overlap(spark, data_dir, scale):
+    from bondlake.plans import report_jobs
+
+    root = f"{data_dir}/{scale}"
+    assert_matches_reference(report_jobs.family_overlap_report_job(spark, root), root, "family_overlap_report")

@@ -121,3 +121,34 @@ def test_field_profile(spark, case):
     want = [(t, f, n, nn, sorted(types), lo, hi) for (t, f), (n, nn, types, lo, hi) in prof.items()]
     got = [tuple(x) for x in landing_jobs.message_field_profile_job(spark, root).collect()]
     assert normalise(got) == normalise(want)
+
+
+def test_capture_latency(spark, case):
+    import datetime as dt
+
+    from bondlake.plans import report_jobs
+
+    root, expected = case
+    groups = {}
+    for (topic, _, _), (reason, obj, r) in expected.items():
+        if reason is not None:
+            continue
+        arrived = int(r["msg_ts"].timestamp() * 1000)
+        day = dt.datetime.fromtimestamp(arrived / 1000, dt.timezone.utc).date()
+        g = groups.setdefault((topic, day), [0, 0, 0, [], None])
+        g[0] += 1
+        stamp = obj.get("dt_update")
+        if stamp is None:
+            g[1] += 1
+            continue
+        delay = arrived - stamp
+        g[2] += delay > 86_400_000
+        g[3].append(delay)
+    got = {(r["topic"], r["day"]): r for r in report_jobs.capture_latency_job(spark, root).collect()}
+    assert set(got) == set(groups)
+    for k, (n, unstamped, late, delays, _) in groups.items():
+        r = got[k]
+        assert (r["n_records"], r["n_unstamped"], r["n_late"]) == (n, unstamped, late)
+        assert r["max_delay_ms"] == (max(delays) if delays else None)
+        if delays:
+            assert abs(r["mean_delay_s"] - sum(delays) / len(delays) / 1000) < 0.001
