@@ -6,7 +6,8 @@ text form). The state is partitioned by family and a hash bucket of the key.
 A batch only rewrites the buckets it touches: their current rows are read
 (dynamic partition pruning skips the rest), merged with the batch by the
 same top-1-per-key rule as the full refine, staged, and swapped in with
-Spark's dynamic partition overwrite. Applying a batch twice changes nothing,
+Spark's dynamic partition overwrite. Size `buckets` (and files per bucket)
+to the Silver volume so a bucket stays a few hundred megabytes. Applying a batch twice changes nothing,
 and an older version arriving later never displaces a newer one.
 """
 
@@ -32,14 +33,19 @@ def key_bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64(*BUSINESS_KEY), F.lit(buckets)).cast("int")
 
 
-def newest_in_buckets(rows: DataFrame) -> DataFrame:
-    """Top-1 per key after one hash partitioning on (family, bucket).
+def newest_in_buckets(rows: DataFrame, files_per_bucket: int = 1) -> DataFrame:
+    """Top-1 per key, then clustered so each bucket folder is written by `files_per_bucket` tasks.
 
-    The window's partitioning includes the bucket, so it reuses that exchange,
-    and every bucket folder is then written by exactly one task (one file).
+    The top-1 window partitions by (family, bucket, key), so Catalyst keeps
+    its partial top-1 before the shuffle and a key holding many versions
+    reaches the reducer pre-reduced. Only the winners, one row per key, are
+    then clustered by bucket (spread over `files_per_bucket` key-hash slices)
+    for writing, so a bucket's files stay a bounded size at any volume when
+    buckets and slices are sized to it.
     """
-    clustered = rows.repartition("family", "bucket")
-    return latest_per_key(clustered, partition_by=("family", "bucket")).select(*STATE_COLUMNS)
+    winners_only = latest_per_key(rows, partition_by=("family", "bucket")).select(*STATE_COLUMNS)
+    slice_ = F.pmod(F.xxhash64(*BUSINESS_KEY, F.lit("slice")), F.lit(files_per_bucket))
+    return winners_only.repartition("family", "bucket", slice_).select(*STATE_COLUMNS)
 
 
 def winners(bronze: DataFrame, buckets: int) -> DataFrame:

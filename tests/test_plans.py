@@ -29,3 +29,19 @@ def test_refine_pushes_filters_into_scan(spark, small):
 def test_offset_gaps_avoid_partition_wide_windows(spark, small):
     plan = plan_text(landing_jobs.topic_offset_gaps_job(spark, small))
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_merge_reduces_per_key_before_clustering(spark, small):
+    from bondlake.operators import merge
+
+    plan = plan_text(merge.winners(refine_jobs.bronze(spark, small), 8))
+    assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_late_versions_and_audit_pre_aggregate(spark, small):
+    from bondlake.operators import quality
+
+    audit = plan_text(quality.key_version_audit(refine_jobs.bronze(spark, small)))
+    assert "partial_" in audit or "Partial" in audit
+    late = plan_text(quality.late_versions(refine_jobs.bronze(spark, small)))
+    assert "chunk" in late
