@@ -28,17 +28,23 @@ def deduplicated(stream: DataFrame) -> DataFrame:
 
 
 def land_batch(batch: DataFrame, batch_id: int, bronze_root: str, quarantine_root: str, max_records: int) -> None:
-    """Land one micro-batch: JSON objects per topic folder, malformed values quarantined, nulls skipped."""
+    """Land one micro-batch: JSON objects per topic folder, malformed values quarantined, nulls skipped.
+
+    Each topic's records go to `<topic>/batch=<id>` under the Bronze root; the
+    record keeps its topic, partition, offset and broker time beside the
+    unchanged value.
+    """
     classified = topics.with_variant(batch).cache()
     try:
-        good = classified.filter(F.col("is_object"))
-        (
-            good.select("topic", *LANDED_COLUMNS)
-            .write.mode("overwrite")
-            .option("maxRecordsPerFile", max_records)
-            .partitionBy("topic")
-            .json(f"{bronze_root}/batch={batch_id}")
-        )
+        good = classified.filter(F.col("is_object")).select("topic", *LANDED_COLUMNS)
+        present = [r[0] for r in good.select("topic").distinct().collect()]
+        for topic in present:
+            (
+                good.filter(F.col("topic") == topic)
+                .write.mode("overwrite")
+                .option("maxRecordsPerFile", max_records)
+                .json(f"{bronze_root}/{topic}/batch={batch_id}")
+            )
         bad = classified.filter(F.col("msg_value").isNotNull() & ~F.col("is_object"))
         (
             bad.select(*topics.MESSAGE_KEY, F.lit("malformed").alias("reason"), "msg_value")
@@ -68,9 +74,15 @@ def land_messages(
 
 
 def read_landed(spark: SparkSession, bronze_root: str) -> DataFrame:
-    """Landed messages of every batch folder, with the topic from its folder."""
-    schema = "kafka_partition int, msg_offset bigint, msg_ts timestamp, msg_value string, topic string, batch long"
-    return spark.read.schema(schema).json(bronze_root).select("topic", *LANDED_COLUMNS)
+    """Landed messages of every topic folder and batch."""
+    schema = "topic string, kafka_partition int, msg_offset bigint, msg_ts timestamp, msg_value string"
+    return (
+        spark.read.schema(schema)
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.json")
+        .json(bronze_root)
+        .select("topic", *LANDED_COLUMNS)
+    )
 
 
 def upsert_batch(
