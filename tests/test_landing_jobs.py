@@ -134,3 +134,35 @@ def test_inject_anomalies(spark, root):
     offsets = sorted(r["record_offset"] for r in out.values())
     assert offsets == list(range(offsets[0], offsets[0] + 4))
     assert not math.isnan(out["correction"]["PUCompraManha"])
+
+
+def test_capture_restart_and_crash_before_mark(spark, root):
+    import datetime as dt
+
+    from bondlake.session import run_folder
+    from bondlake.streaming import capture
+
+    rows = spark.read.parquet(os.path.join(root, "source_quotes.parquet"))
+    table = "cotacoes_ipca"
+
+    def source():
+        return rows.filter(F.col("source_table") == table)
+
+    span = dt.timedelta(days=400)
+    whole = run_folder(spark, "capture_whole")
+    capture.capture_table(spark, source, table, f"{whole}/marks", f"{whole}/bronze", span=span)
+    expected = capture.read_bronze(spark, f"{whole}/bronze", [table])
+
+    parts = run_folder(spark, "capture_parts")
+    capture.capture_table(spark, source, table, f"{parts}/marks", f"{parts}/bronze", span=span, max_polls=2)
+    # A crash after planning and writing the next poll but before saving its mark: the restart
+    # repeats that poll with its planned bound, although it would now pick a different one.
+    low = capture.saved_mark(spark, f"{parts}/marks", table)
+    odd_high = low + span / 3
+    capture.plan_poll(spark, f"{parts}/marks", table, low, odd_high)
+    capture.poll_once(source(), table, low, odd_high, f"{parts}/bronze", 100_000)
+    capture.capture_table(spark, source, table, f"{parts}/marks", f"{parts}/bronze", span=span)
+    got = capture.read_bronze(spark, f"{parts}/bronze", [table])
+    assert normalise([tuple(r) for r in got.collect()]) == normalise([tuple(r) for r in expected.collect()])
+    n = rows.filter((F.col("source_table") == table) & F.col("dt_update").isNotNull()).count()
+    assert got.count() == n
