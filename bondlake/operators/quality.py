@@ -98,17 +98,19 @@ def late_versions(bronze: DataFrame, chunk: int = 100_000) -> DataFrame:
     "Newer earlier" is a prefix maximum of dt_update in offset order per
     (topic, key). To keep a hot key from landing in one task, offsets are cut
     into chunks: a running maximum inside each (topic, key, chunk), plus the
-    maximum of all earlier chunks, computed over one row per chunk. Copies are
-    removed first by (topic, offset), which spreads evenly.
+    maximum of all earlier chunks, computed over one row per chunk.
     """
     cols = ["topic", "record_offset", *BUSINESS_KEY, "dt_update"]
+    group = ["topic", *BUSINESS_KEY]
+    # One hash partitioning on (topic, key, chunk) serves the copy removal (copies share every
+    # column, so they meet in one partition), the in-chunk window and the per-chunk maxima.
     records = (
         bronze.select(*cols)
         .filter(F.col("dt_update").isNotNull())
-        .dropDuplicates(["topic", "record_offset"])
         .withColumn("chunk", F.floor(F.col("record_offset") / F.lit(chunk)))
+        .repartition(*group, "chunk")
+        .distinct()
     )
-    group = ["topic", *BUSINESS_KEY]
     in_chunk = Window.partitionBy(*group, "chunk").orderBy("record_offset").rowsBetween(Window.unboundedPreceding, -1)
     with_local = records.withColumn("local_max", F.max("dt_update").over(in_chunk))
     chunk_max = records.groupBy(*group, "chunk").agg(F.max("dt_update").alias("chunk_max"))
