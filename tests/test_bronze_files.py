@@ -11,6 +11,7 @@ from bondlake.plans.landing_jobs import compact_topic
 from bondlake.schemas import BRONZE_RECORD_SCHEMA, RECORD_COLUMNS
 from bondlake.sources import bronze_json
 
+# Made-up Bronze records for the test: NaN, nulls, zero and negative prices, a repeated record.
 ROWS = [
     ("t", 6.12, None, 991.38, 990.44, None, 1786752000000, 1781049600000, "Título IPCA+ 2026", 1794960000000),
     ("t", float("nan"), 6.16, 992.54, 991.0, None, 1786752000000, 1780444800000, "Título IPCA+ 2026", 1794355200000),

@@ -56,7 +56,7 @@ def day(s):
         return None
 
 
-def reference(root):
+def python_reading(root):
     files = pq.read_table(os.path.join(root, "csv_files.parquet")).to_pylist()
     lines = pq.read_table(os.path.join(root, "csv_lines.parquet")).to_pylist()
     declared = {f["file_name"]: f["declared_encoding"] for f in files}
@@ -91,7 +91,7 @@ def reference(root):
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def case(request, data_dir):
     root = os.path.join(data_dir, request.param)
-    return root, reference(root)
+    return root, python_reading(root)
 
 
 def test_quarantine(spark, case):

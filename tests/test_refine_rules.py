@@ -19,6 +19,7 @@ def bronze(spark, rows):
     return spark.createDataFrame(rows, schema)
 
 
+# Builds a made-up Bronze record for the test; days are counted from 1970-01-01.
 def row(tipo="A", base=DAY * 20000, version=1, buy=10.0, sell=9.0, rate=6.0, maturity=DAY * 21000, base_pu=9.5):
     return (IPCA, rate, rate, buy, sell, base_pu, maturity, base, tipo, version)
 
