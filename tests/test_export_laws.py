@@ -78,3 +78,16 @@ def test_end_to_end_equals_layers_computed_directly(spark, small):
         return (r["Tipo"] or "", r["Total_Registros"], repr(r["Media_PUCompraManha"]))
 
     assert sorted(map(key, ranking.collect())) == sorted(map(key, direct.collect()))
+
+
+def test_offline_flow_equals_direct_ranking(spark, small):
+    ranking = pipeline_jobs.offline_medallion_job(spark, small)
+    records = csv_jobs.bronze_records_from_csv(spark, small)
+    direct = gold_ops.rank_by_mean_price(
+        spark, gold_ops.union_by_name([family_gold(records, "ipca"), family_gold(records, "pre")]), view="gold_offline"
+    )
+
+    def key(r):
+        return (r["Tipo"] or "", r["Total_Registros"], repr(r["Media_PUCompraManha"]))
+
+    assert sorted(map(key, ranking.collect())) == sorted(map(key, direct.collect()))

@@ -87,3 +87,17 @@ def test_summary_nan_and_all_null_rates(spark):
     g = gold.summarize(refine_to_silver(bronze(spark, rows))).first()
     assert math.isnan(g["Media_PUCompraManha"]) and math.isnan(g["Max_PUCompra"])
     assert g["Min_PUCompra"] == 1.0 and g["Media_TaxaCompra"] is None
+
+
+def test_routing_rules(spark):
+    from bondlake.operators import routing
+
+    # Made-up bond names covering case, both keywords, neither keyword and a missing name.
+    names = ["Título ipca+ 2030", "Prefixado Indexado ao IPCA", "Título Selic 2030", None]
+    df = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "i int, name string")
+    keyword = {}
+    for r in routing.route_by_keyword(df, "name").collect():
+        keyword.setdefault(r["i"], set()).add(r["family"])
+    assert keyword == {0: {"ipca"}, 1: {"ipca", "pre"}}
+    default = {r["i"]: r["family"] for r in routing.route_with_default(df, "name").collect()}
+    assert default == {0: "pre", 1: "ipca", 2: "pre", 3: "pre"}
