@@ -72,7 +72,7 @@ def exact_mean(column: str, scale: int) -> Column:
     unit = f"1E-{scale}BD"
     half = f"5E-{scale + 1}BD"
     x = f"`{column}`"
-    exact = f"try_cast(CASE WHEN isnan({x}) THEN NULL ELSE {x} END AS decimal(28,10))"
+    exact = f"try_cast(CASE WHEN isnan({x}) THEN NULL ELSE {x} END AS decimal(30,10))"
     total = f"sum({exact})"
     n = f"count({x})"
     return F.expr(

@@ -230,10 +230,13 @@ def csv_ingest_to_source_job(spark: SparkSession, root: str, url: str | None = N
     the tables, keeping their declared definition; row counts are read back.
     """
     url = url or jdbc.derby_url(f"ingest_{uuid.uuid4().hex}")
-    data = ingest_lines(spark, root)
-    bad = csv_lines.quarantine(data)
-    quarantine_path = run_folder(spark, "csv_quarantine")
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    folder = run_folder(spark, "csv_ingest")
+    # Every line is decoded and checked once; the staged result feeds both the quarantine and the
+    # load, and a lost executor recomputes from it rather than from the raw bytes.
+    checked = csv_lines.with_reason(ingest_lines(spark, root))
+    checked.select("file_name", "line_no", "text", "fields", "header_ok", "reason").write.parquet(f"{folder}/lines")
+    data = spark.read.parquet(f"{folder}/lines")
+    csv_lines.quarantine(data).write.parquet(f"{folder}/quarantine")
     file_table = files(spark, root)
     rows = routed_source_rows(csv_lines.stamp_loads(csv_lines.typed_quotes(data), file_table))
     kept, replace = net_load(rows, file_table)
@@ -431,6 +434,9 @@ def source_fallback_job(spark: SparkSession, root: str, readable: DataFrame | No
     out = choose_sources(file_table, readable)
     if out.filter(F.col("source") != "none").isEmpty() and not file_table.isEmpty():
         raise RuntimeError("no received CSV file can be read from any location")
-    for row in out.filter(F.col("source") == "none").select("file_name").collect():
-        print(f"[source] skipped {row['file_name']}: no readable location")
+    skipped = out.filter(F.col("source") == "none").select("file_name")
+    n_skipped = skipped.count()
+    if n_skipped:
+        sample = ", ".join(r[0] for r in skipped.limit(20).collect())
+        print(f"[source] skipped {n_skipped} files without a readable location, such as: {sample}")
     return out

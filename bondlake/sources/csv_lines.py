@@ -98,6 +98,9 @@ def rejection_reason(lines: DataFrame) -> Column:
 
 
 def with_reason(lines: DataFrame) -> DataFrame:
+    """Add each line's rejection reason, unless an earlier step already staged it."""
+    if "reason" in lines.columns:
+        return lines
     return lines.withColumn("reason", rejection_reason(lines))
 
 
