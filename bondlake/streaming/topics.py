@@ -20,6 +20,8 @@ from bondlake.operators import merge, topics
 from bondlake.schemas import RECORD_COLUMNS
 
 LANDED_COLUMNS = ["kafka_partition", "msg_offset", "msg_ts", "msg_value"]
+# Broker times are written with microseconds and an explicit offset, so they read back exactly.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def deduplicated(stream: DataFrame) -> DataFrame:
@@ -43,6 +45,7 @@ def land_batch(batch: DataFrame, batch_id: int, bronze_root: str, quarantine_roo
                 good.filter(F.col("topic") == topic)
                 .write.mode("overwrite")
                 .option("maxRecordsPerFile", max_records)
+                .option("timestampFormat", TIMESTAMP_FORMAT)
                 .json(f"{bronze_root}/{topic}/batch={batch_id}")
             )
         bad = classified.filter(F.col("msg_value").isNotNull() & ~F.col("is_object"))
@@ -80,6 +83,7 @@ def read_landed(spark: SparkSession, bronze_root: str) -> DataFrame:
         spark.read.schema(schema)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.json")
+        .option("timestampFormat", TIMESTAMP_FORMAT)
         .json(bronze_root)
         .select("topic", *LANDED_COLUMNS)
     )
