@@ -6,11 +6,14 @@
 - capture_latency: per topic and broker day, how long accepted records took
   from their version stamp to the topic, and how many arrived more than a day
   late, to watch the capture lag that late versions come from.
+- price_outlier_report: Silver quotes whose buy unit price departs from the
+  median of the neighbouring quotes of the same series by more than a set
+  share, to catch mistyped prices before they reach Gold.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bondlake.functions.dates import MS_PER_DAY, epoch_ms_to_date
@@ -56,3 +59,39 @@ def capture_latency(messages: DataFrame) -> DataFrame:
 
 def capture_latency_job(spark: SparkSession, root: str) -> DataFrame:
     return capture_latency(read_table(spark, root, "topic_messages"))
+
+
+def price_outliers(silver_df: DataFrame, neighbours: int = 5, threshold: float = 0.2) -> DataFrame:
+    """Quotes whose buy price is more than `threshold` away (relative) from their neighbours' median.
+
+    Neighbours are the `neighbours` quotes before and after in the same series
+    (family, Tipo, maturity), ordered by quote date; the quote itself is left
+    out. The median is exact: the at most 2 x `neighbours` prices of the bounded
+    frame are sorted per row, so memory per row stays bounded whatever the
+    series length. NaN and null prices are never outliers or neighbours, and a
+    zero median gives no relative deviation.
+    """
+    series = ["family", "Tipo", "Data_Vencimento"]
+    priced = silver_df.filter(F.col("PUCompraManha").isNotNull() & ~F.isnan("PUCompraManha"))
+    order = ["Data_Base", "dt_update", "PUCompraManha"]
+    before = Window.partitionBy(*series).orderBy(*order).rowsBetween(-neighbours, -1)
+    after = Window.partitionBy(*series).orderBy(*order).rowsBetween(1, neighbours)
+    both = F.concat(
+        F.collect_list("PUCompraManha").over(before), F.collect_list("PUCompraManha").over(after)
+    )
+    with_neighbours = priced.withColumn("around", F.array_sort(both))
+    median = F.expr(
+        "CASE WHEN size(around) = 0 THEN NULL "
+        "WHEN size(around) % 2 = 1 THEN around[size(around) DIV 2] "
+        "ELSE (around[size(around) DIV 2 - 1] + around[size(around) DIV 2]) / 2 END"
+    )
+    out = with_neighbours.withColumn("median_neighbours", median).withColumn(
+        "deviation", F.try_divide(F.col("PUCompraManha") - F.col("median_neighbours"), F.abs(F.col("median_neighbours")))
+    )
+    return out.filter(F.abs(F.col("deviation")) > threshold).select(
+        *series, "Data_Base", "PUCompraManha", "median_neighbours", F.round("deviation", 6).alias("deviation")
+    )
+
+
+def price_outlier_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return price_outliers(silver(spark, root))

@@ -101,3 +101,32 @@ def test_routing_rules(spark):
     assert keyword == {0: {"ipca"}, 1: {"ipca", "pre"}}
     default = {r["i"]: r["family"] for r in routing.route_with_default(df, "name").collect()}
     assert default == {0: "pre", 1: "ipca", 2: "pre", 3: "pre"}
+
+
+def test_price_outliers_against_python(spark, small):
+    import statistics
+
+    from bondlake.plans import refine_jobs, report_jobs
+
+    silver = refine_jobs.silver(spark, small)
+    got = {(r["family"], r["Tipo"], r["Data_Vencimento"], r["Data_Base"], r["PUCompraManha"]): r["median_neighbours"]
+           for r in report_jobs.price_outliers(silver).collect()}
+    series = {}
+    for r in silver.collect():
+        p = r["PUCompraManha"]
+        if p is None or math.isnan(p):
+            continue
+        series.setdefault((r["family"], r["Tipo"], r["Data_Vencimento"]), []).append(r)
+    expected = {}
+    for key, rows in series.items():
+        rows.sort(key=lambda r: (r["Data_Base"] is not None, r["Data_Base"], r["dt_update"] is not None, r["dt_update"], r["PUCompraManha"]))
+        for i, r in enumerate(rows):
+            around = [x["PUCompraManha"] for x in rows[max(0, i - 5):i] + rows[i + 1:i + 6]]
+            if not around:
+                continue
+            m = statistics.median(around)
+            if m != 0 and abs((r["PUCompraManha"] - m) / abs(m)) > 0.2:
+                expected[(*key, r["Data_Base"], r["PUCompraManha"])] = m
+    assert got.keys() == expected.keys()
+    for k, m in expected.items():
+        assert abs(got[k] - m) < 1e-9
