@@ -174,9 +174,14 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 
 def redeliveries(messages: DataFrame) -> DataFrame:
-    """Messages delivered more than once, with the copy count and whether all copies agree."""
-    variants = messages.groupBy(*MESSAGE_KEY, "msg_ts", "msg_key", "msg_value").agg(F.count(F.lit(1)).alias("n"))
-    per_message = variants.groupBy(*MESSAGE_KEY).agg(
-        F.sum("n").alias("copies"), (F.count(F.lit(1)) == 1).alias("same_value")
-    )
-    return per_message.filter(F.col("copies") > 1)
+    """Messages delivered more than once, with the copy count and whether all copies agree.
+
+    Deliveries are first counted per (topic, partition, offset), which shuffles
+    only the narrow key; message values are then compared for the repeated keys
+    alone (a semi-join), so the bulk of the log never moves with its values.
+    """
+    counts = messages.groupBy(*MESSAGE_KEY).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    repeated = messages.join(counts.select(*MESSAGE_KEY), MESSAGE_KEY, "left_semi")
+    variants = repeated.groupBy(*MESSAGE_KEY, "msg_ts", "msg_key", "msg_value").agg(F.count(F.lit(1)).alias("n"))
+    agreement = variants.groupBy(*MESSAGE_KEY).agg((F.count(F.lit(1)) == 1).alias("same_value"))
+    return counts.join(agreement, MESSAGE_KEY).select(*MESSAGE_KEY, "copies", "same_value")
