@@ -76,10 +76,6 @@ def instant_to_ntz(ts: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(_EPOCH_NTZ))
 
 
-def ntz_to_date_ms(ts: Column) -> Column:
-    """Epoch milliseconds of UTC midnight of a TIMESTAMP_NTZ's date part."""
-    return date_to_epoch_ms(F.to_date(ts))
-
 
 def format_dmy_date(date: Column) -> Column:
     """Zero-padded dd/MM/yyyy text of a DATE."""

@@ -63,9 +63,3 @@ def decode_line(raw: Column, encoding: Column | None = None) -> Column:
     """Decoded line text without its trailing carriage return."""
     text = decode_detected(raw) if encoding is None else decode_declared(raw, encoding)
     return drop_trailing_cr(text)
-
-
-def encode_latin1(text: Column) -> Column:
-    """ISO-8859-1 bytes of the text, with '?' for characters outside it."""
-    safe = F.regexp_replace(text, "[^\\x00-\\xFF]", "?")
-    return F.encode(safe, LATIN1)
