@@ -13,7 +13,7 @@ WITH b AS (
 ), s AS (SELECT * FROM ranked WHERE rn = 1),
 agg AS (
   SELECT family, Tipo,
-    bool_or((PUCompraManha > 1.7976931348623157e308)) AS nan_c, bool_or((PUVendaManha > 1.7976931348623157e308)) AS nan_v, bool_or((CompraManha > 1.7976931348623157e308)) AS nan_r,
+    bool_or((CAST(PUCompraManha AS VARCHAR) LIKE '%nan')) AS nan_c, bool_or((CAST(PUVendaManha AS VARCHAR) LIKE '%nan')) AS nan_v, bool_or((CAST(CompraManha AS VARCHAR) LIKE '%nan')) AS nan_r,
     sum(TRY_CAST(round(PUCompraManha * 100) AS HUGEINT)) AS s_c,
     sum(TRY_CAST(round(PUVendaManha * 100) AS HUGEINT)) AS s_v,
     sum(TRY_CAST(round(CompraManha * 100) AS HUGEINT)) AS s_r,

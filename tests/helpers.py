@@ -40,7 +40,7 @@ def duck_rows(root: str, sql: str, tables=TABLES) -> tuple[list[str], list]:
     for t in tables:
         path = os.path.join(root, f"{t}.parquet")
         if os.path.exists(path):
-            con.execute(f"CREATE TABLE {t} AS SELECT * FROM read_parquet('{path}')")
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
