@@ -18,6 +18,7 @@ from bondlake.functions.numbers import format_decimal_comma
 from bondlake.functions.pricing import reference_price
 from bondlake.functions.text import decode_line, is_ascii, is_valid_utf8
 from bondlake.operators import routing
+from bondlake.plans.refine_jobs import silver
 from bondlake.schemas import (
     CSV_HEADER_LINE,
     CSV_SEPARATOR,
@@ -389,22 +390,26 @@ def synthetic_quote_export_job(spark: SparkSession, root: str, end: str = "2026-
     return out
 
 
-def silver_csv_export(silver_df: DataFrame, path: str) -> None:
-    """Write Silver back to the source CSV dialect, one folder per family."""
-    out = silver_df.select(
+def silver_csv_lines(silver_df: DataFrame) -> DataFrame:
+    """Silver rows as (family, line) in the source CSV dialect."""
+    return silver_df.select(
         "family",
         quote_line(F.col("Tipo"), F.col("Data_Vencimento"), F.col("Data_Base"), [F.col(c) for c in PRICE_COLUMNS]).alias("line"),
     )
-    write_csv_lines(out, path, "family")
 
 
 def silver_csv_export_job(spark: SparkSession, root: str) -> DataFrame:
-    from bondlake.plans.refine_jobs import silver
+    """Write Silver back to the source CSV dialect, one folder per family, and return the lines.
 
+    The files are ISO-8859-1, where a character outside that set becomes '?';
+    the returned lines are the formatted text itself, so parsing a line back
+    gives the Silver row's values.
+    """
     path = run_folder(spark, "silver_csv_export")
-    silver_csv_export(silver(spark, root), path)
-    return read_csv_lines(spark, path, "family")
-
+    silver_csv_lines(silver(spark, root)).write.parquet(f"{path}/lines")
+    lines_df = spark.read.parquet(f"{path}/lines")
+    write_csv_lines(lines_df, f"{path}/csv", "family")
+    return lines_df
 
 
 def choose_sources(file_table: DataFrame, readable: DataFrame) -> DataFrame:
