@@ -16,12 +16,15 @@ def split_by_offset(bronze_df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Existing part (offset <= C) and new batch (offset > C), C the topic's median offset.
 
     The median is approximate (bounded memory per topic); any cut gives the
-    same merged result, the cut only decides what counts as new.
+    same merged result, the cut only decides what counts as new. The cuts, one
+    number per topic, are computed once and applied as a literal lookup, so
+    both parts filter at the scan without a join.
     """
-    cuts = bronze_df.groupBy("topic").agg(F.percentile_approx("record_offset", 0.5, 10000).alias("cut"))
-    marked = bronze_df.join(cuts, "topic", "left")
-    existing = marked.filter(F.col("record_offset") <= F.col("cut")).drop("cut")
-    batch = marked.filter(~(F.col("record_offset") <= F.col("cut"))).drop("cut")
+    cuts = bronze_df.groupBy("topic").agg(F.percentile_approx("record_offset", 0.5, 10000).alias("cut")).collect()
+    lookup = F.create_map(*[F.lit(v) for r in cuts for v in (r["topic"], r["cut"])]) if cuts else None
+    cut = F.try_element_at(lookup, F.col("topic")) if lookup is not None else F.lit(None).cast("long")
+    existing = bronze_df.filter(F.col("record_offset") <= cut)
+    batch = bronze_df.filter(~(F.col("record_offset") <= cut) | cut.isNull())
     return existing, batch
 
 
