@@ -1,0 +1 @@
+"""Column -> Column expressions: numbers, dates, text decoding and reference prices."""

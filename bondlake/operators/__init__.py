@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators: refine, summaries, quality reports, routing, topics, merges."""

@@ -1,0 +1 @@
+"""Continuous jobs: topic landing and Silver upserts (Structured Streaming), polled capture."""
