@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bondlake.schemas import PRICE_COLUMNS, RECORD_COLUMNS
+from bondlake.schemas import OPTIONAL_RECORD_FIELDS, PRICE_COLUMNS, RECORD_COLUMNS
 
 MESSAGE_KEY = ["topic", "kafka_partition", "msg_offset"]
 DATE_FIELDS = ["Data_Vencimento", "Data_Base", "dt_update"]
 # Optional numeric fields that newer records may carry.
-EXTRA_NUMBER_FIELDS = ["TaxaBaseManha"]
+EXTRA_NUMBER_FIELDS = list(OPTIONAL_RECORD_FIELDS)
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 

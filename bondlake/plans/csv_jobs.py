@@ -21,6 +21,8 @@ from bondlake.operators import routing
 from bondlake.plans.refine_jobs import silver
 from bondlake.schemas import (
     CSV_HEADER_LINE,
+    DERIVED_STAMP_ANCHOR,
+    DERIVED_STAMP_BASE_MS,
     CSV_SEPARATOR,
     CSV_TO_TABLE,
     PRICE_COLUMNS,
@@ -32,9 +34,6 @@ from bondlake.session import run_folder
 from bondlake.sources import bronze_json, csv_lines, jdbc
 from bondlake.sources.tables import read_table
 
-# Version stamps derived from quote dates: this base instant plus whole days from the anchor date.
-DERIVED_STAMP_BASE_MS = 1781136000000
-DERIVED_STAMP_ANCHOR = "2026-01-01"
 # Source table receiving each family under the keyword rule.
 TABLE_OF_FAMILY = {"ipca": "cotacoes_ipca", "pre": "cotacoes_pre"}
 

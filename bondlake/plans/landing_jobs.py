@@ -13,17 +13,16 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bondlake.functions.dates import ntz_literal, ntz_to_epoch_ms
+from bondlake.functions.dates import MS_PER_DAY, ntz_literal, ntz_to_epoch_ms
 from bondlake.operators import topics
-from bondlake.schemas import PRICE_COLUMNS, RECORD_COLUMNS, topic_of_table
+from bondlake.schemas import DERIVED_STAMP_BASE_MS, PRICE_COLUMNS, RECORD_COLUMNS, topic_of_table
 from bondlake.session import run_folder
 from bondlake.sources import bronze_json, jdbc
 from bondlake.sources.tables import read_table
 from bondlake.streaming import capture
 
 # Stamp given to the injected row with null prices: the derived-stamp base plus a fixed offset.
-INVALID_ROW_STAMP_MS = 1781136000000 + 999000000
-MS_PER_DAY = 86_400_000
+INVALID_ROW_STAMP_MS = DERIVED_STAMP_BASE_MS + 999_000_000
 
 
 def messages(spark: SparkSession, root: str) -> DataFrame:

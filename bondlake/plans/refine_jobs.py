@@ -49,10 +49,6 @@ def silver(spark: SparkSession, root: str) -> DataFrame:
     return refine_to_silver(bronze(spark, root))
 
 
-def gold(spark: SparkSession, root: str) -> DataFrame:
-    """Gold of both families (with `family`), computed without writing."""
-    return gold_ops.summarize(silver(spark, root))
-
 
 def family_gold(bronze_df: DataFrame, family: str) -> DataFrame:
     """One family's Gold (without `family`), reading only that family's topic from Bronze.

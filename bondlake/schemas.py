@@ -99,6 +99,11 @@ GOLD_MEASURES = [
     "Total_Registros",
 ]
 
+# Reproducible version stamps for quotes without a load time: this base instant (epoch ms)
+# plus the whole days from the anchor date to the quote date.
+DERIVED_STAMP_BASE_MS = 1781136000000
+DERIVED_STAMP_ANCHOR = "2026-01-01"
+
 # Record fields of the capture topics that may be added over time.
 OPTIONAL_RECORD_FIELDS = {"TaxaBaseManha": _DOUBLE}
 
