@@ -24,9 +24,18 @@ LANDED_COLUMNS = ["kafka_partition", "msg_offset", "msg_ts", "msg_value"]
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def deduplicated(stream: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a message across the whole stream (checkpointed state)."""
-    return stream.dropDuplicates(topics.MESSAGE_KEY)
+def deduplicated(stream: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Drop repeated deliveries of a message (checkpointed state).
+
+    Without a horizon the state keeps every message key, which is exact. With
+    a horizon such as "7 days", state is dropped once the broker-time
+    watermark passes a message's time by that much, which bounds it. Spark
+    then also treats any message older than the watermark as late and drops
+    it, so the horizon must exceed the longest delivery delay of the topics.
+    """
+    if horizon is None:
+        return stream.dropDuplicates(topics.MESSAGE_KEY)
+    return stream.withWatermark("msg_ts", horizon).dropDuplicatesWithinWatermark(topics.MESSAGE_KEY)
 
 
 def land_batch(batch: DataFrame, batch_id: int, bronze_root: str, quarantine_root: str, max_records: int) -> None:
@@ -65,10 +74,11 @@ def land_messages(
     checkpoint: str,
     max_records: int = 100_000,
     available_now: bool = True,
+    dedup_horizon: str | None = None,
 ) -> StreamingQuery:
     """Start landing a message stream unchanged as Bronze JSON per topic."""
     writer = (
-        deduplicated(stream)
+        deduplicated(stream, dedup_horizon)
         .writeStream.foreachBatch(lambda df, bid: land_batch(df, bid, bronze_root, quarantine_root, max_records))
         .option("checkpointLocation", checkpoint)
     )
@@ -111,10 +121,15 @@ def upsert_silver(
     checkpoint: str,
     buckets: int = merge.DEFAULT_BUCKETS,
     available_now: bool = True,
+    dedup_horizon: str | None = None,
 ) -> StreamingQuery:
-    """Start keeping Silver's merge state up to date from a message stream."""
+    """Start keeping Silver's merge state up to date from a message stream.
+
+    Redeliveries that slip past a bounded de-duplication horizon are harmless
+    here: merging a record twice leaves Silver unchanged.
+    """
     writer = (
-        deduplicated(stream)
+        deduplicated(stream, dedup_horizon)
         .writeStream.foreachBatch(
             lambda df, bid: upsert_batch(df, bid, state_path, staging_root, quarantine_root, buckets)
         )
