@@ -9,6 +9,8 @@
 - price_outlier_report: Silver quotes whose buy unit price departs from the
   median of the neighbouring quotes of the same series by more than a set
   share, to catch mistyped prices before they reach Gold.
+- quote_gap_alerts: every weekday missing inside each Silver series, between
+  two consecutive quote dates, to drive re-requests of missing source files.
 """
 
 from __future__ import annotations
@@ -95,3 +97,26 @@ def price_outliers(silver_df: DataFrame, neighbours: int = 5, threshold: float =
 
 def price_outlier_report_job(spark: SparkSession, root: str) -> DataFrame:
     return price_outliers(silver(spark, root))
+
+
+def quote_gaps(silver_df: DataFrame) -> DataFrame:
+    """One row per weekday missing between consecutive quote dates of a series.
+
+    Series are (family, Tipo, maturity), dates are Silver's distinct quote
+    dates. Each gap is expanded with `sequence` and filtered to Monday-Friday;
+    `gap_start` and `gap_end` are the quoted dates around it.
+    """
+    series = ["family", "Tipo", "Data_Vencimento"]
+    days = silver_df.filter(F.col("Data_Base").isNotNull()).select(*series, "Data_Base").distinct()
+    previous = F.lag("Data_Base").over(Window.partitionBy(*series).orderBy("Data_Base"))
+    gaps = days.withColumn("gap_start", previous).filter(F.datediff("Data_Base", "gap_start") > 1)
+    missing = F.filter(
+        F.sequence(F.date_add("gap_start", 1), F.date_sub("Data_Base", 1)), lambda d: F.weekday(d) < 5
+    )
+    return gaps.select(
+        *series, "gap_start", F.col("Data_Base").alias("gap_end"), F.explode(missing).alias("missing_day")
+    )
+
+
+def quote_gap_alerts_job(spark: SparkSession, root: str) -> DataFrame:
+    return quote_gaps(silver(spark, root))

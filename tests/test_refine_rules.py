@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
@@ -130,3 +131,24 @@ def test_price_outliers_against_python(spark, small):
     assert got.keys() == expected.keys()
     for k, m in expected.items():
         assert abs(got[k] - m) < 1e-9
+
+
+def test_quote_gaps_against_python(spark, small):
+    from bondlake.plans import refine_jobs, report_jobs
+
+    silver = refine_jobs.silver(spark, small)
+    got = sorted(tuple(r) for r in report_jobs.quote_gaps(silver).collect())
+    series = {}
+    for r in silver.collect():
+        if r["Data_Base"] is not None:
+            series.setdefault((r["family"], r["Tipo"], r["Data_Vencimento"]), set()).add(r["Data_Base"])
+    expected = []
+    for key, dates in series.items():
+        ordered = sorted(dates)
+        for a, b in zip(ordered, ordered[1:]):
+            d = a + dt.timedelta(days=1)
+            while d < b:
+                if d.weekday() < 5:
+                    expected.append((*key, a, b, d))
+                d += dt.timedelta(days=1)
+    assert sorted(map(repr, got)) == sorted(map(repr, expected))
