@@ -30,3 +30,13 @@ def test_family_overlap(spark, data_dir, scale):
 
     root = f"{data_dir}/{scale}"
     assert_matches_reference(report_jobs.family_overlap_report_job(spark, root), root, "family_overlap_report")
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", ["quote_gap_alerts", "price_outlier_report"])
+def test_silver_reports(spark, data_dir, scale, name):
+    from bondlake.plans import report_jobs
+
+    root = f"{data_dir}/{scale}"
+    job = {"quote_gap_alerts": report_jobs.quote_gap_alerts_job, "price_outlier_report": report_jobs.price_outlier_report_job}
+    assert_matches_reference(job[name](spark, root), root, name)
