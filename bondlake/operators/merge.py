@@ -7,7 +7,12 @@ A batch only rewrites the buckets it touches: their current rows are read
 (dynamic partition pruning skips the rest), merged with the batch by the
 same top-1-per-key rule as the full refine, staged, and swapped in with
 Spark's dynamic partition overwrite. Size `buckets` (and files per bucket)
-to the Silver volume so a bucket stays a few hundred megabytes. Applying a batch twice changes nothing,
+to the Silver volume so a bucket stays a few hundred megabytes.
+
+The swap replaces whole bucket folders. If it stops part-way, every bucket
+holds either its old or its merged rows, so no key is ever half-merged, and
+merging the same batch again completes the commit because merging is
+idempotent. Applying a batch twice changes nothing,
 and an older version arriving later never displaces a newer one.
 """
 
