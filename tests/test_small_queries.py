@@ -85,3 +85,19 @@ def test_inject_anomalies(spark, root):
     ]
     got = [tuple(r) for r in landing_jobs.inject_anomalies_job(spark, root).collect()]
     assert normalise(got) == normalise(expected)
+
+
+def test_preview_rows_come_from_the_table(spark, root):
+    from collections import Counter
+
+    from bondlake.plans.refine_jobs import preview_job
+
+    def key(row):
+        return tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in row)
+
+    preview = preview_job(spark, root)
+    assert preview.columns == ["topic", "record_offset"] + RECORD_COLUMNS
+    got = Counter(key(tuple(r)) for r in preview.collect())
+    table = Counter(key(tuple(r.values())) for r in pq.read_table(os.path.join(root, "bronze_quotes.parquet")).to_pylist())
+    assert sum(got.values()) == min(5, sum(table.values()))
+    assert all(table[row] >= n for row, n in got.items())
