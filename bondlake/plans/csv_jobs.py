@@ -264,7 +264,7 @@ def bronze_records_from_csv(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def offline_csv_to_bronze_job(spark: SparkSession, root: str, max_records: int = 1000) -> DataFrame:
+def offline_csv_to_bronze_job(spark: SparkSession, root: str, max_records: int = 100_000) -> DataFrame:
     """Convert the CSV files straight into Bronze JSON records per topic and read them back."""
     bronze_root = run_folder(spark, "offline_bronze")
     records = bronze_records_from_csv(spark, root)

@@ -202,7 +202,7 @@ def bronze_topics(df: DataFrame) -> list[str]:
     return sorted(r[0] for r in df.select("topic").distinct().collect())
 
 
-def bronze_json_sink_job(spark: SparkSession, root: str, max_records: int = 500) -> DataFrame:
+def bronze_json_sink_job(spark: SparkSession, root: str, max_records: int = 100_000) -> DataFrame:
     """Write every Bronze record as JSON Lines under its topic folder and read the files back."""
     path = run_folder(spark, "bronze_json_sink")
     records = bronze_records(spark, root)

@@ -71,3 +71,13 @@ def test_compaction_keeps_every_record(spark):
     assert same([tuple(r) for r in back], ROWS)
     again = compact_topic(spark, f"{folder}/big", f"{folder}/again", max_records=3)
     assert again == n
+
+
+def test_sink_job_respects_a_small_file_limit(spark, data_dir):
+    from bondlake.plans.landing_jobs import bronze_json_sink_job
+
+    root = os.path.join(data_dir, "sf0.001")
+    out = bronze_json_sink_job(spark, root, max_records=100)
+    files = out.inputFiles()
+    assert files and all(sum(1 for _ in open(f.replace("file://", "").replace("file:", ""))) <= 100 for f in files)
+    assert out.count() == spark.read.parquet(os.path.join(root, "bronze_quotes.parquet")).count()
