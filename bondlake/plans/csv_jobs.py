@@ -237,6 +237,10 @@ def csv_ingest_to_source_job(spark: SparkSession, root: str, url: str | None = N
     checked.select("file_name", "line_no", "text", "fields", "header_ok", "reason").write.parquet(f"{folder}/lines")
     data = spark.read.parquet(f"{folder}/lines")
     csv_lines.quarantine(data).write.parquet(f"{folder}/quarantine")
+    checks = data.groupBy("file_name").agg(F.bool_and("header_ok").alias("ok")).agg(
+        F.count_if(F.col("ok")).alias("good"), F.count_if(~F.col("ok")).alias("bad")
+    ).first()
+    print(f"[ingest] headers of files with data lines: {checks['good']} valid, {checks['bad']} refused")
     file_table = files(spark, root)
     rows = routed_source_rows(csv_lines.stamp_loads(csv_lines.typed_quotes(data), file_table))
     kept, replace = net_load(rows, file_table)

@@ -121,7 +121,8 @@ def _datasets(lake: str) -> list[tuple[str, str]]:
 def silver_refine_job(spark: SparkSession, root: str) -> DataFrame:
     """Refine Bronze into Silver per family, overwrite the Silver folders, return them read back."""
     lake = run_folder(spark, "silver_refine")
-    write_silver(spark, bronze(spark, root), lake)
+    for family, counts in write_silver(spark, bronze(spark, root), lake).items():
+        print(f"[funnel] {family}: {counts}")
     return read_silver(spark, lake)
 
 
