@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bondlake.llm import byte_pairs, fingerprints, languages, near_copies, packing, quality
+from bondlake.llm import byte_pairs, fingerprints, languages, near_copies, packing, quality, repeats
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -39,10 +39,15 @@ def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     return fingerprints.compare_edited(_documents(spark, root))
 
 
-def packed_sequences(spark: SparkSession, root: str, tokenizer_json: str | None = None) -> DataFrame:
+def packed_sequences(spark: SparkSession, root: str, ranks_file: str | None = None) -> DataFrame:
     """Pack every document's tokens into training sequences of 1024."""
-    with open(tokenizer_json or tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
-        return packing.pack(_documents(spark, root), f.read())
+    ranks = byte_pairs.read_ranks(ranks_file or tokenizer_file("byte_bpe_50k.tiktoken"))
+    return packing.pack(_documents(spark, root), ranks)
+
+
+def without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Remove from every document the passages of 100 bytes or more that stand earlier in the corpus."""
+    return repeats.remove_repeats(_documents(spark, root)).drop("kept_text")
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:

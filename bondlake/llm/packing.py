@@ -8,19 +8,19 @@ pieces of the same length. No document and no list of documents passes through t
 
 from __future__ import annotations
 
+import base64
 import functools
 import zlib
-from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from bondlake.llm.spaces import SpacedEncoder
+from bondlake.llm.byte_pairs import SPLIT_PATTERN
 from bondlake.session import run_folder
 
 #: Pieces that one task ranks within their length.
@@ -71,28 +71,25 @@ def plan(counts: Iterable[tuple[int, int]], size: int) -> list[tuple[int, int, i
 
 
 @functools.lru_cache(maxsize=2)
-def _encoder(tokenizer: str) -> SpacedEncoder:
+def _encoding(ranks: bytes) -> tiktoken.Encoding:
     """Built once in each Python worker."""
-    t = Tokenizer.from_str(tokenizer)
-    t.encode_special_tokens = True
-    return SpacedEncoder(
-        lambda texts: [array("I", e.ids).tobytes() for e in t.encode_batch_fast(texts, add_special_tokens=False)]
-    )
+    table = {base64.b64decode(t): int(i) for t, i in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
 
 
-def pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int) -> DataFrame:
+def pieces(docs: DataFrame, ranks: bytes, size: int, end_id: int) -> DataFrame:
     """Tokenise whole texts, end each with `end_id`, and cut those longer than `size`.
 
-    `tokenizer` is the JSON text of a byte-level tokenizer. The first piece of a cut document takes
+    `ranks` is the content of a byte-level BPE rank file. The first piece of a cut document takes
     what is left over, all others are full. A null text counts as empty: its piece is the end id.
     """
 
     def batches(it):
-        encoder, end = _encoder(tokenizer), array("I", [end_id]).tobytes()
+        encode, end = _encoding(ranks).encode_to_numpy, np.array([end_id], "<u4").tobytes()
         for batch in it:
             of, out = [], []
             for row, text in enumerate(batch.column("text")):
-                ids = encoder(text.as_py() or "") + end
+                ids = encode(text.as_py() or "", disallowed_special=()).astype("<u4").tobytes() + end
                 n = len(ids) // 4
                 cuts = [0, *range(n % size or size, n + 1, size)] if n > size else [0, n]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
@@ -110,7 +107,7 @@ def pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int) -> DataFrame
     )
 
 
-def pack(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: int = 2) -> DataFrame:
+def pack(docs: DataFrame, ranks: bytes, size: int = 1024, end_id: int = 2) -> DataFrame:
     """Pack all documents into as few sequences of at most `size` tokens as best-fit finds.
 
     `docs` needs `doc_id` and `text`; other columns are ignored. Returns one row per piece: `doc_id`,
@@ -120,7 +117,7 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: int = 2) ->
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "packing_pieces")
-    pieces(docs, tokenizer, size, end_id).write.parquet(folder)  # tokenised once, read for plan and places
+    pieces(docs, ranks, size, end_id).write.parquet(folder)  # tokenised once, read for plan and places
     cut = spark.read.parquet(folder)
     slices = cut.count() // RANKED_TOGETHER + 1
     cut = cut.withColumn("slice", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(slices)))
