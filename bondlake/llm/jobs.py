@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bondlake.llm import byte_pairs, fingerprints, languages, near_copies, packing, quality, repeats
+from bondlake.llm import byte_pairs, fingerprints, languages, licences, likelihood, near_copies, packing, quality, repeats
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -53,3 +53,13 @@ def without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Judge every document by its own text and by how much of it is its host's boilerplate."""
     return quality.judge(_documents(spark, root))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document by how well a network trained on all of them predicts its words."""
+    return likelihood.score_documents(_documents(spark, root))
+
+
+def stated_licences(spark: SparkSession, root: str) -> DataFrame:
+    """Find the licences that every document states."""
+    return licences.scan_licences(_documents(spark, root))

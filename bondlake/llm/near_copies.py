@@ -10,7 +10,6 @@ pair fails to meet about twice in 100,000 times. What meets is then compared on
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +18,12 @@ from pyspark.sql import functions as F
 
 from bondlake.llm.components import components
 from bondlake.llm.rolling import mixed
-from bondlake.llm.shingles import shingle_sets
+from bondlake.llm.shingles import in_parts, shingle_sets
 from bondlake.session import run_folder
 
 CHUNKS, SLOTS = 6, 5
 #: Documents whose sets one task compares with each other or with as many others.
 BLOCK = 250
-#: Characters of text whose sets are made at once.
-CHARS_AT_ONCE = 4_000_000
 
 _MULTIPLIERS = mixed(np.arange(1, CHUNKS * SLOTS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -48,24 +45,13 @@ def index_keys(signatures: np.ndarray) -> np.ndarray:
     return np.stack(keys, 1)
 
 
-def _in_parts(texts: list[str | None]) -> Iterator[list[str | None]]:
-    part, size = [], 0
-    for t in texts:
-        part.append(t)
-        size += len(t or "")
-        if size > CHARS_AT_ONCE:
-            yield part
-            part, size = [], 0
-    yield part
-
-
 def index_documents(docs: DataFrame, words: int) -> DataFrame:
     """`doc_id`, `n_shingles`, `set_id` (digest of the set; null if empty) and index `keys` of every text."""
 
     def batches(it):
         for batch in it:
             sizes, digests, signatures = [], [], []
-            for part in _in_parts(batch.column("text").to_pylist()):
+            for part in in_parts(batch.column("text").to_pylist()):
                 for found in shingle_sets(part, words):
                     sizes.append(len(found))
                     digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
@@ -134,7 +120,7 @@ def compare_families(members: DataFrame, words: int, percent: int) -> DataFrame:
     def linked(ids: list[int], texts: list[str]) -> list[tuple[int, int]]:
         if len(ids) < 2:
             return []
-        sets = [s for part in _in_parts(texts) for s in shingle_sets(part, words)]
+        sets = [s for part in in_parts(texts) for s in shingle_sets(part, words)]
         return [(ids[i], ids[j]) for i, j in links_among(sets, percent)]
 
     def table(found: list[tuple[int, int]]) -> pa.RecordBatch:
