@@ -50,10 +50,13 @@ def format_decimal_comma(value: Column, scale: int = 2) -> Column:
     """Format a double with `scale` decimals, a decimal comma and no grouping.
 
     Rounding is half away from zero on the shortest decimal form of the
-    double; a value that rounds to zero carries no sign. Null and NaN give null.
+    double; a value that rounds to zero carries no sign. Null and NaN give null,
+    infinite values the word Infinity.
     """
-    as_decimal = F.when(~F.isnan(value), value).try_cast(f"decimal(38,{scale})")
-    return F.translate(as_decimal.cast("string"), ".", ",")
+    number = F.when(~F.isnan(value), value)
+    as_decimal = number.try_cast(f"decimal(38,{scale})")
+    # Values beyond 38 digits have no fraction to round.
+    return F.translate(F.coalesce(as_decimal.cast("string"), F.when(number.isNotNull(), F.format_string(f"%.{scale}f", number))), ".", ",")
 
 
 def round_half_away(value: Column, scale: int) -> Column:
@@ -68,15 +71,17 @@ def exact_mean(column: str, scale: int) -> Column:
     any value is NaN. Values are summed as decimals, so the mean depends neither
     on summation order nor on partitioning, and the final rounding uses exact
     integral division: round(|s| / n) = (|s| + n * half_unit) div (n * unit).
+    Where a value or the sum is too large for that, the mean is Spark's own.
     """
     unit = f"1E-{scale}BD"
     half = f"5E-{scale + 1}BD"
     x = f"`{column}`"
     exact = f"try_cast(CASE WHEN isnan({x}) THEN NULL ELSE {x} END AS decimal(30,10))"
-    total = f"sum({exact})"
+    total = f"try_sum({exact})"
     n = f"count({x})"
     return F.expr(
         f"CASE WHEN bool_or(isnan({x})) THEN double('NaN') "
         f"WHEN {n} = 0 THEN NULL "
+        f"WHEN count({exact}) < {n} OR {total} IS NULL THEN avg({x}) "
         f"ELSE sign({total}) * ((abs({total}) + {n} * {half}) div ({n} * {unit})) / {10 ** scale}D END"
     )

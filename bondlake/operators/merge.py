@@ -2,22 +2,22 @@
 
 Silver's merge state keeps, per family and business key, the winning Bronze
 record with its raw epoch values (versions are never compared on Silver's
-text form). The state is partitioned by family and a hash bucket of the key.
-A batch only rewrites the buckets it touches: their current rows are read
-(dynamic partition pruning skips the rest), merged with the batch by the
-same top-1-per-key rule as the full refine, staged, and swapped in with
-Spark's dynamic partition overwrite. Size `buckets` (and files per bucket)
-to the Silver volume so a bucket stays a few hundred megabytes.
-
-The swap replaces whole bucket folders. If it stops part-way, every bucket
-holds either its old or its merged rows, so no key is ever half-merged, and
-merging the same batch again completes the commit because merging is
-idempotent. Applying a batch twice changes nothing,
-and an older version arriving later never displaces a newer one.
+text form). It is cut by family, quote year and a hash bucket of the key, so a
+batch of recent quotes leaves the files of other years alone.
+
+A merge writes the parts it touches as a new version beside the old ones and
+then appends one small file to the state's log, which says for each part which
+version counts. Readers go through the log: they see all of a merge or nothing
+of it, and a merge that stops at any point loses nothing and can be repeated.
+Applying a batch twice changes nothing, and an older version arriving later
+never displaces a newer one. One writer at a time may merge into a state.
+Versions that no longer count stay until the operator retires them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +25,20 @@ from bondlake.operators import gold as gold_ops
 from bondlake.operators.refine import decode_silver_columns, drop_invalid, latest_per_key, silver_columns, with_family
 from bondlake.schemas import BUSINESS_KEY, RECORD_COLUMNS
 
-DEFAULT_BUCKETS = 32
-STATE_COLUMNS = ["family", "bucket"] + RECORD_COLUMNS
+DEFAULT_BUCKETS = 2
+PART = ["family", "period", "bucket"]
+STATE_COLUMNS = PART + RECORD_COLUMNS
 STATE_SCHEMA = (
-    "family string, bucket int, CompraManha double, VendaManha double, PUCompraManha double, "
+    "family string, period int, bucket int, CompraManha double, VendaManha double, PUCompraManha double, "
     "PUVendaManha double, PUBaseManha double, Data_Vencimento bigint, Data_Base bigint, Tipo string, dt_update bigint"
 )
+LOG_SCHEMA = "family string, period int, bucket int, version string, merge bigint"
+
+
+def quote_year() -> Column:
+    """Year of the quote date, 0 if it has none."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("Data_Base") / 86_400_000).cast("int"))
+    return F.coalesce(F.year(day), F.lit(0))
 
 
 def key_bucket(buckets: int) -> Column:
@@ -41,58 +49,77 @@ def key_bucket(buckets: int) -> Column:
 def newest_in_buckets(rows: DataFrame, files_per_bucket: int = 1) -> DataFrame:
     """Top-1 per key, then clustered so each bucket folder is written by `files_per_bucket` tasks.
 
-    The top-1 window partitions by (family, bucket, key), so Catalyst keeps
+    The top-1 window partitions by (part, key), so Catalyst keeps
     its partial top-1 before the shuffle and a key holding many versions
     reaches the reducer pre-reduced. Only the winners, one row per key, are
     then clustered by bucket (spread over `files_per_bucket` key-hash slices)
     for writing, so a bucket's files stay a bounded size at any volume when
     buckets and slices are sized to it.
     """
-    winners_only = latest_per_key(rows, partition_by=("family", "bucket")).select(*STATE_COLUMNS)
+    winners_only = latest_per_key(rows, partition_by=PART).select(*STATE_COLUMNS)
     slice_ = F.pmod(F.xxhash64(*BUSINESS_KEY, F.lit("slice")), F.lit(files_per_bucket))
-    return winners_only.repartition("family", "bucket", slice_).select(*STATE_COLUMNS)
+    return winners_only.repartition(*PART, slice_).select(*STATE_COLUMNS)
 
 
 def winners(bronze: DataFrame, buckets: int) -> DataFrame:
     """Valid Bronze rows reduced to the newest per family and key, with their bucket."""
     rows = with_family(bronze.select("topic", *RECORD_COLUMNS)).transform(drop_invalid)
-    return newest_in_buckets(rows.withColumn("bucket", key_bucket(buckets)))
+    return newest_in_buckets(rows.withColumns({"period": quote_year(), "bucket": key_bucket(buckets)}))
+
+
+def write_version(df: DataFrame, path: str) -> str:
+    """Write parts of the state as a new version, which does not count yet."""
+    version = uuid.uuid4().hex
+    df.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version", *PART).parquet(f"{path}/data")
+    return version
+
+
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(LOG_SCHEMA).parquet(f"{path}/log")
 
 
-def write_state(df: DataFrame, path: str, dynamic: bool = False) -> None:
-    writer = df.select(*STATE_COLUMNS).write.mode("overwrite").partitionBy("family", "bucket")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+def commit_version(parts: DataFrame, path: str, version: str, merge: int) -> None:
+    """Let a version count for the given parts, by one file."""
+    parts.select(*PART, F.lit(version).alias("version"), F.lit(merge).cast("long").alias("merge")).coalesce(1).write.mode(
+        "append"
+    ).parquet(f"{path}/log")
 
 
 def build_state(bronze: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Create the merge state from a full Bronze batch."""
-    write_state(winners(bronze, buckets), path)
+    spark = bronze.sparkSession
+    empty_state(spark, path)
+    version = write_version(winners(bronze, buckets), path)
+    written = spark.read.schema(f"{STATE_SCHEMA}, version string").parquet(f"{path}/data").filter(F.col("version") == version)
+    commit_version(written.select(*PART).distinct(), path, version, 1)
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(STATE_SCHEMA).parquet(path).select(*STATE_COLUMNS)
+    """The rows that count: each part in the version of its latest merge."""
+    latest = read_log(spark, path).groupBy(*PART).agg(F.max_by("version", "merge").alias("version"))
+    data = spark.read.schema(f"{STATE_SCHEMA}, version string").parquet(f"{path}/data")
+    return data.join(latest, [*PART, "version"], "left_semi").select(*STATE_COLUMNS)
 
 
 def empty_state(spark: SparkSession, path: str) -> None:
     """Create an empty merge state, for a stream whose first micro-batch starts from nothing."""
-    write_state(spark.createDataFrame([], STATE_SCHEMA), path)
+    write_version(spark.createDataFrame([], STATE_SCHEMA), path)
+    spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(f"{path}/log")
 
 
 def merge_batch(spark: SparkSession, state_path: str, batch: DataFrame, staging_path: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Upsert a Bronze batch into the state; returns the batch's valid winners (the touched keys).
 
-    Only (family, bucket) partitions present in the batch are read and
-    rewritten. The merged partitions are staged first, because Spark cannot
-    overwrite a path it is reading in the same job.
+    The batch is refined once, into `staging_path`. Only the parts that it touches are read and
+    written again.
     """
-    incoming = winners(batch, buckets)
-    touched = incoming.select("family", "bucket").distinct()
-    current = read_state(spark, state_path).join(touched, ["family", "bucket"], "left_semi")
-    merged = newest_in_buckets(current.unionByName(incoming))
-    merged.write.mode("overwrite").partitionBy("family", "bucket").parquet(staging_path)
-    write_state(read_state(spark, staging_path), state_path, dynamic=True)
+    winners(batch, buckets).write.mode("overwrite").parquet(staging_path)
+    incoming = spark.read.schema(STATE_SCHEMA).parquet(staging_path)
+    touched = incoming.select(*PART).distinct()
+    current = read_state(spark, state_path).join(touched, PART, "left_semi")
+    merges = read_log(spark, state_path).agg(F.coalesce(F.max("merge"), F.lit(0))).first()[0]
+    version = write_version(newest_in_buckets(current.unionByName(incoming)), state_path)
+    commit_version(touched, state_path, version, merges + 1)
     return incoming
 
 

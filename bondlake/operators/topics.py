@@ -25,9 +25,16 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 def with_variant(messages: DataFrame) -> DataFrame:
-    """Add the parsed value (`v`, null when not valid JSON) and whether it is an object."""
-    v = F.try_parse_json(F.col("msg_value"))
-    return messages.withColumn("v", v).withColumn(
+    """Add the parsed value (`v`, null when not exactly one JSON value) and whether it is an object.
+
+    The parser ignores what follows a complete value, so the text must also parse as an array's only
+    element and as a field's value; nothing but a single value does both. An object that repeats a
+    field name is not valid.
+    """
+    text = F.col("msg_value")
+    field = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))), "$.v", "variant")
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    return messages.withColumn("v", F.when(alone, field)).withColumn(
         "is_object", F.coalesce(F.schema_of_variant(F.col("v")).startswith("OBJECT"), F.lit(False))
     )
 

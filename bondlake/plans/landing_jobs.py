@@ -252,8 +252,10 @@ def inject_anomalies(bronze_df: DataFrame, topic: str = topic_of_table("cotacoes
     top = rows.agg(F.max("record_offset")).first()[0]
 
     def scaled(factor: str) -> Column:
-        product = F.col("PUCompraManha").try_cast("decimal(30,10)") * F.lit(factor).cast("decimal(10,4)")
-        return F.round(product, 2).cast("double")
+        price = F.col("PUCompraManha")
+        product = F.when(~F.isnan(price), price).try_cast("decimal(30,10)") * F.lit(factor).cast("decimal(10,4)")
+        # NaN stays NaN, and prices beyond the decimal's range are multiplied as doubles.
+        return F.coalesce(F.round(product, 2).cast("double"), price * F.lit(float(factor)))
 
     kinds = [
         ("copy", 1, 1, {}),

@@ -8,6 +8,7 @@ import math
 from pyspark.sql import functions as F
 
 from bondlake.functions import dates, numbers, text
+from bondlake.operators import topics
 
 
 def one_column(spark, values, ddl):
@@ -75,6 +76,8 @@ def test_exact_mean(spark):
         ("d", 0.005), ("d", 0.005),
         ("e", -0.005),
         ("f", 2.675), ("f", 2.675), ("f", 2.675),
+        ("g", 1e21), ("g", 10.0),
+        ("h", float("inf")), ("h", 1.0),
     ]
     df = spark.createDataFrame(groups, "g string, x double")
     out = {r["g"]: r["m"] for r in df.groupBy("g").agg(numbers.exact_mean("x", 2).alias("m")).collect()}
@@ -84,6 +87,21 @@ def test_exact_mean(spark):
     assert out["d"] == 0.01
     assert out["e"] == -0.01
     assert out["f"] == 2.68
+    assert out["g"] == 5e20
+    assert out["h"] == float("inf")
+
+
+def test_large_numbers_keep_their_text(spark):
+    rows = one_column(spark, [1e21, 1e37, -1e37, float("inf")], "double").select(numbers.format_decimal_comma(F.col("x"))).collect()
+    assert [r[0] for r in rows] == ["1" + "0" * 21 + ",00", "1" + "0" * 37 + ",00", "-1" + "0" * 37 + ",00", "Infinity"]
+
+
+def test_only_single_json_objects_are_objects(spark):
+    # Made-up message values; all but the first two hold more or less than one object.
+    good = ['{"a": 1}', ' {"a": {"b": 2}} ']
+    bad = ['{"a":1} xyz', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1},"b":2', "[1]", "", '{"a":', '{"a":1,"a":2}', None]
+    rows = topics.with_variant(spark.createDataFrame([(v,) for v in good + bad], "msg_value string")).collect()
+    assert [r.is_object for r in rows] == [True] * len(good) + [False] * len(bad)
 
 
 def test_decode_line(spark):
