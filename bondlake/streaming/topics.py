@@ -2,9 +2,9 @@
 
 The input is a streaming DataFrame shaped like the topics' log: topic,
 kafka_partition, msg_offset, msg_ts, msg_key, msg_value (a Kafka source
-renamed, or a folder of exported messages). Both jobs first drop repeated
+renamed, or a folder of exported messages). Landing first drops repeated
 deliveries with Spark's stateful `dropDuplicates` on (topic, partition,
-offset), whose state is checkpointed, and then write each micro-batch with
+offset), whose state is checkpointed. Both jobs write each micro-batch with
 `foreachBatch` into folders named by the batch id. A batch replayed after a
 failure overwrites its own folder, so a stop and restart neither loses nor
 repeats a message.
@@ -24,20 +24,6 @@ LANDED_COLUMNS = ["kafka_partition", "msg_offset", "msg_ts", "msg_value"]
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def deduplicated(stream: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Drop repeated deliveries of a message (checkpointed state).
-
-    Without a horizon the state keeps every message key, which is exact. With
-    a horizon such as "7 days", state is dropped once the broker-time
-    watermark passes a message's time by that much, which bounds it. Spark
-    then also treats any message older than the watermark as late and drops
-    it, so the horizon must exceed the longest delivery delay of the topics.
-    """
-    if horizon is None:
-        return stream.dropDuplicates(topics.MESSAGE_KEY)
-    return stream.withWatermark("msg_ts", horizon).dropDuplicatesWithinWatermark(topics.MESSAGE_KEY)
-
-
 def land_batch(batch: DataFrame, batch_id: int, bronze_root: str, quarantine_root: str, max_records: int) -> None:
     """Land one micro-batch: JSON objects per topic folder, malformed values quarantined, nulls skipped.
 
@@ -74,11 +60,10 @@ def land_messages(
     checkpoint: str,
     max_records: int = 100_000,
     available_now: bool = True,
-    dedup_horizon: str | None = None,
 ) -> StreamingQuery:
     """Start landing a message stream unchanged as Bronze JSON per topic."""
     writer = (
-        deduplicated(stream, dedup_horizon)
+        stream.dropDuplicates(topics.MESSAGE_KEY)
         .writeStream.foreachBatch(lambda df, bid: land_batch(df, bid, bronze_root, quarantine_root, max_records))
         .option("checkpointLocation", checkpoint)
     )
@@ -104,7 +89,7 @@ def upsert_batch(
 ) -> None:
     """Merge one micro-batch's accepted records into the Silver state; quarantine refused ones."""
     spark = batch.sparkSession
-    classified = topics.classify(batch).cache()
+    classified = topics.classify(topics.distinct_messages(batch)).cache()
     try:
         topics.quarantined(classified).write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
         records = topics.accepted_records(classified).select("topic", *RECORD_COLUMNS)
@@ -121,16 +106,14 @@ def upsert_silver(
     checkpoint: str,
     buckets: int = merge.DEFAULT_BUCKETS,
     available_now: bool = True,
-    dedup_horizon: str | None = None,
 ) -> StreamingQuery:
     """Start keeping Silver's merge state up to date from a message stream.
 
-    Redeliveries that slip past a bounded de-duplication horizon are harmless
-    here: merging a record twice leaves Silver unchanged.
+    Redeliveries in later batches are harmless here, as merging a record twice
+    leaves Silver unchanged, so the stream keeps no state of messages seen.
     """
     writer = (
-        deduplicated(stream, dedup_horizon)
-        .writeStream.foreachBatch(
+        stream.writeStream.foreachBatch(
             lambda df, bid: upsert_batch(df, bid, state_path, staging_root, quarantine_root, buckets)
         )
         .option("checkpointLocation", checkpoint)
