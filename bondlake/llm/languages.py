@@ -235,7 +235,7 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def identify(docs: DataFrame, most_lines: int = 12_000) -> DataFrame:
+def identify(docs: DataFrame, most_lines: int = 8_000) -> DataFrame:
     """Train on at most about `most_lines` lines of labelled documents, then label every document.
 
     `docs` needs `doc_id`, `text` and `lang`. Returns `label_languages` of all rows, with `held_out`.
