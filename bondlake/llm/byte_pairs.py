@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from bondlake.llm.spaces import SpacedEncoder
 
@@ -154,7 +155,7 @@ def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
             yield batch.append_column("ids", _lists(ids))
 
     _no_clash(docs, "ids")
-    return docs.mapInArrow(batches, docs.schema.add("ids", "array<int>"))
+    return docs.mapInArrow(batches, StructType([*docs.schema, StructField("ids", ArrayType(IntegerType()))]))
 
 
 def _lists(ids: list[np.ndarray]) -> pa.ListArray:

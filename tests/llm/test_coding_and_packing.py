@@ -49,6 +49,15 @@ def test_round_trip_gives_the_ids_and_bytes_of_the_library(docs):
         assert rows[k].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def test_ids_are_added_to_the_documents(docs):
+    content = ranks("byte_bpe_50k.tiktoken")
+    encoding, found = library(content), byte_pairs.encode_texts(docs, content)
+    assert found.columns == [*docs.columns, "ids"]
+    assert all(r.ids == encoding.encode_ordinary(r.text or "") for r in found.collect())
+    with pytest.raises(ValueError):
+        byte_pairs.encode_texts(found, content)
+
+
 def test_random_texts_are_coded_exactly():
     content = ranks("byte_bpe_50k.tiktoken")
     encoding, (_, encoder, _) = library(content), byte_pairs._coder(content)
