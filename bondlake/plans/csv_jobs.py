@@ -8,7 +8,6 @@ file tables.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -229,7 +228,7 @@ def csv_ingest_to_source_job(spark: SparkSession, root: str, url: str | None = N
     Lines failing to parse are quarantined with a reason; replace loads truncate
     the tables, keeping their declared definition; row counts are read back.
     """
-    url = url or jdbc.derby_url(f"ingest_{uuid.uuid4().hex}")
+    url = url or jdbc.private_url(spark, "ingest")
     folder = run_folder(spark, "csv_ingest")
     # Every line is decoded and checked once; the staged result feeds both the quarantine and the
     # load, and a lost executor recomputes from it rather than from the raw bytes.

@@ -8,7 +8,9 @@ injection of dirty rows used to exercise the quality rules.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -55,12 +57,17 @@ def message_field_profile_job(spark: SparkSession, root: str) -> DataFrame:
 def schema_evolution_job(spark: SparkSession, root: str) -> DataFrame:
     """Accepted records merged by field name into one table; type changes are refused with a reason.
 
-    The merged schema per topic (fields and JSON types seen) is reported on the log.
+    The merged schema per topic (fields and JSON types seen) and the refused
+    messages with their reasons are written beside each other.
     """
+    folder = run_folder(spark, "schema_evolution")
     msgs = messages(spark, root)
-    for row in topics.field_profile(msgs).orderBy("topic", "field").collect():
-        print(f"[schema] {row['topic']}.{row['field']}: {','.join(row['json_types'])}")
-    return topics.accepted_records(topics.classify(msgs))
+    classified = topics.classify(msgs)
+    topics.field_profile(msgs).write.parquet(f"{folder}/fields")
+    topics.quarantined(classified).write.parquet(f"{folder}/refused")
+    for row in spark.read.parquet(f"{folder}/refused").groupBy("reason").count().collect():  # three reasons at most
+        print(f"[schema] refused as {row['reason']}: {row['count']} messages, see {folder}/refused")
+    return topics.accepted_records(classified)
 
 
 # --- records on topics -----------------------------------------------------------------------------
@@ -100,26 +107,37 @@ def capture_window(rows: DataFrame, low: Column, high: Column) -> DataFrame:
     return rows.filter(lower & (F.col("dt_update") <= high))
 
 
-def incremental_capture_job(spark: SparkSession, root: str) -> DataFrame:
-    """One poll per source table from its stored mark up to a bound fixed before reading.
+def incremental_capture_job(
+    spark: SparkSession,
+    root: str,
+    low: Mapping[str, dt.datetime] | None = None,
+    high: Mapping[str, dt.datetime] | None = None,
+    state: str | None = None,
+) -> DataFrame:
+    """One poll per source table from its mark up to a bound fixed before reading.
 
-    The rows are written first and the new mark saved after, so a stop before
-    the save repeats the same poll on restart.
+    `low` and `high` give bounds per table. By default a table starts at the mark
+    that an earlier run saved in the folder `state`, else at its stored mark, and
+    ends at its newest stamp. The rows are written first and the new mark saved
+    after, so a stop before the save repeats the same poll on restart.
     """
-    folder = run_folder(spark, "incremental_capture")
-    rows = source_rows(spark, root)
-    marks = latest_marks(read_table(spark, root, "capture_marks"))
-    bounds = rows.groupBy("source_table").agg(F.max("dt_update").alias("high")).join(marks, "source_table", "left")
-    fixed = {r["source_table"]: (r["mark_ts"], r["high"]) for r in bounds.collect()}
-    for table, (low, high) in fixed.items():
-        polled = capture_window(
-            rows.filter(F.col("source_table") == table),
-            ntz_literal(low),
-            ntz_literal(high),
-        )
-        polled.write.mode("append").parquet(f"{folder}/rows")
-        capture.save_mark(spark, f"{folder}/marks", table, high)
-    return spark.read.parquet(f"{folder}/rows").select("source_table", *RECORD_COLUMNS)
+    state = state or run_folder(spark, "incremental_capture")
+    out = f"{state}/polls/{uuid.uuid4().hex}"
+    rows = source_rows(spark, root).select("source_table", *RECORD_COLUMNS)
+    capture.open_marks(spark, f"{state}/marks")
+    stored = latest_marks(read_table(spark, root, "capture_marks"))
+    newest = rows.groupBy("source_table").agg(F.max("dt_update").alias("high"))
+    rows.limit(0).write.parquet(out)
+    for r in newest.join(stored, "source_table", "left").collect():  # a row per source table
+        table = r["source_table"]
+        start = (low or {}).get(table) or capture.saved_mark(spark, f"{state}/marks", table) or r["mark_ts"]
+        end = (high or {}).get(table, r["high"])
+        if end is None or (start is not None and end <= start):
+            continue
+        polled = capture_window(rows.filter(F.col("source_table") == table), ntz_literal(start), ntz_literal(end))
+        polled.write.mode("append").parquet(out)
+        capture.save_mark(spark, f"{state}/marks", table, end)
+    return spark.read.schema(rows.schema).parquet(out)
 
 
 
@@ -168,7 +186,7 @@ def jdbc_load_job(
     spark: SparkSession, root: str, table: str = "cotacoes_ipca", modes=("replace", "replace", "append"), url: str | None = None
 ) -> DataFrame:
     """Load the table's source rows once per listed mode, reporting the row count after each load."""
-    url = url or jdbc.derby_url(f"load_{uuid.uuid4().hex}")
+    url = url or jdbc.private_url(spark, "load")
     batch = source_rows(spark, root).filter(F.col("source_table") == table).select(*RECORD_COLUMNS)
     for mode in modes:
         jdbc.load_quotes(batch, url, table, mode)
@@ -177,17 +195,14 @@ def jdbc_load_job(
 
 
 def jdbc_scan_job(
-    spark: SparkSession, root: str, table: str = "cotacoes_pre", url: str | None = None, num_partitions: int = 4
+    spark: SparkSession, root: str, table: str = "cotacoes_pre", url: str | None = None, rows_per_range: int = 1_000_000
 ) -> DataFrame:
-    """Read a quote table back in parallel ranges of its version stamp."""
+    """Read a quote table back in parallel ranges, as many as its row count asks for."""
     if url is None:
-        url = jdbc.derby_url(f"scan_{uuid.uuid4().hex}")
+        url = jdbc.private_url(spark, "scan")
         batch = source_rows(spark, root).filter(F.col("source_table") == table).select(*RECORD_COLUMNS)
         jdbc.load_quotes(batch, url, table, "replace")
-    low, high = jdbc.stamp_bounds(jdbc.read_quotes(spark, url, table))
-    return jdbc.read_quotes(
-        spark, url, table, partition_column="dt_update", lower_bound=low, upper_bound=high, num_partitions=num_partitions
-    )
+    return jdbc.read_quotes(spark, url, table, ranges=jdbc.sized_ranges(spark, url, table, rows_per_range=rows_per_range))
 
 
 # --- Bronze files ---------------------------------------------------------------------------------------

@@ -8,6 +8,8 @@ storage, so the result reflects what was really committed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,8 @@ from bondlake.schemas import (
     SILVER_SCHEMA,
     TOPIC_OF_FAMILY,
 )
-from bondlake.session import run_folder
+from bondlake.session import run_folder, shared_root
+from bondlake.sources import versions
 from bondlake.sources.lake_files import count_datasets, layer_path, overwrite_parquet, read_parquet
 from bondlake.sources.tables import read_table
 
@@ -63,27 +66,31 @@ def family_gold(bronze_df: DataFrame, family: str) -> DataFrame:
 # --- writing layers -------------------------------------------------------------------------
 
 
-def write_silver(spark: SparkSession, bronze_df: DataFrame, lake: str) -> dict[str, dict[str, int]]:
-    """Refine and overwrite each family's Silver; returns the funnel counted during the writes.
+def write_family_silver(
+    topic_rows: DataFrame, path: str, write: Callable[[DataFrame, str], None] = overwrite_parquet
+) -> dict[str, int]:
+    """Refine one family's Bronze rows into its Silver; returns the funnel counted during the write.
 
-    Families are refined apart, each reading only its own topic. The raw and
-    invalid counts are observed on the rows flowing into the refine, and the
-    final count on the rows written, so the funnel costs no extra pass.
+    The raw and invalid counts are observed on the rows flowing into the refine,
+    and the final count on the rows written, so the funnel costs no extra pass.
     """
-    report: dict[str, dict[str, int]] = {}
-    for family in FAMILIES:
-        topic_rows = bronze_df.filter(F.col("topic") == TOPIC_OF_FAMILY[family])
-        seen = Observation(f"bronze_{family}")
-        observed = topic_rows.observe(
-            seen, F.count(F.lit(1)).alias("raw"), F.count_if(~is_valid()).alias("invalid")
+    seen, written = Observation(), Observation()
+    observed = topic_rows.observe(seen, F.count(F.lit(1)).alias("raw"), F.count_if(~is_valid()).alias("invalid"))
+    write(refine_to_silver(observed).drop("family").observe(written, F.count(F.lit(1)).alias("final")), path)
+    counts = {**seen.get, **written.get}
+    return {**counts, "removed": counts["raw"] - counts["invalid"] - counts["final"]}
+
+
+def write_silver(
+    spark: SparkSession, bronze_df: DataFrame, lake: str, write: Callable[[DataFrame, str], None] = overwrite_parquet
+) -> dict[str, dict[str, int]]:
+    """Refine and replace each family's Silver, each reading only its own topic; returns the funnels."""
+    return {
+        family: write_family_silver(
+            bronze_df.filter(F.col("topic") == TOPIC_OF_FAMILY[family]), layer_path(lake, family, "silver"), write
         )
-        written = Observation(f"silver_{family}")
-        out = refine_to_silver(observed).drop("family").observe(written, F.count(F.lit(1)).alias("final"))
-        overwrite_parquet(out, layer_path(lake, family, "silver"))
-        counts = {**seen.get, **written.get}
-        counts["removed"] = counts["raw"] - counts["invalid"] - counts["final"]
-        report[family] = counts
-    return report
+        for family in FAMILIES
+    }
 
 
 def read_silver(spark: SparkSession, lake: str) -> DataFrame:
@@ -137,14 +144,15 @@ def gold_summary_job(spark: SparkSession, root: str) -> DataFrame:
 def gold_ranking_sql_job(spark: SparkSession, root: str) -> DataFrame:
     """Rank every bond of both families by mean buy price, in SQL over the unioned Gold view.
 
-    Nothing is written: Silver and Gold stay lazy and Catalyst plans the whole
-    flow as two shuffles (business key, then bond name) and a final sort.
+    No layer is written: Catalyst plans Silver and Gold as two shuffles (business
+    key, then bond name), and the few Gold rows are checkpointed for the ranking.
     """
     source = bronze(spark, root)
-    frames = [family_gold(source, f) for f in FAMILIES]
+    shared_root(spark)  # a local session without a checkpoint folder gets one
+    gold = gold_ops.union_by_name([family_gold(source, f) for f in FAMILIES]).checkpoint()
     return gold_ops.rank_by_mean_price(
         spark,
-        gold_ops.union_by_name(frames),
+        gold,
         columns=("Tipo", "Total_Registros", "Media_PUCompraManha", "Media_TaxaCompra"),
     )
 
@@ -173,7 +181,7 @@ def refine_with_readback_job(spark: SparkSession, root: str) -> DataFrame:
         spark,
         read_gold(spark, lake, with_family_column=False),
         columns=("Tipo", "Total_Registros", "Media_PUCompraManha", "Media_TaxaCompra"),
-    ).show(truncate=False)
+    ).orderBy("rank").show(truncate=False)
     return count_datasets(spark, _datasets(lake))
 
 
@@ -186,12 +194,17 @@ def parquet_verify_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parquet_sink_job(spark: SparkSession, root: str) -> DataFrame:
-    """Write each family's Silver twice in overwrite mode; the read-back holds each row once."""
+    """Publish each family's Silver twice at one path; the read-back holds each row once."""
     lake = run_folder(spark, "parquet_sink")
     source = bronze(spark, root)
-    write_silver(spark, source, lake)
-    write_silver(spark, source, lake)
-    return read_silver(spark, lake)
+    for _ in range(2):
+        write_silver(spark, source, lake, versions.publish)
+    return gold_ops.union_by_name(
+        [
+            versions.read_current(spark, layer_path(lake, f, "silver")).select(F.lit(f).alias("family"), *RECORD_COLUMNS)
+            for f in FAMILIES
+        ]
+    )
 
 
 def union_families_job(spark: SparkSession, root: str) -> DataFrame:

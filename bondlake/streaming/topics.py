@@ -84,6 +84,11 @@ def read_landed(spark: SparkSession, bronze_root: str) -> DataFrame:
     )
 
 
+def read_landed_records(spark: SparkSession, bronze_root: str) -> DataFrame:
+    """Landed messages as typed Bronze records, ready to refine; those with changed field types are left out."""
+    return topics.accepted_records(topics.classify(read_landed(spark, bronze_root))).select("topic", *RECORD_COLUMNS)
+
+
 def upsert_batch(
     batch: DataFrame, batch_id: int, state_path: str, staging_root: str, quarantine_root: str, buckets: int
 ) -> None:

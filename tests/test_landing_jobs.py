@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 import os
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 
 from bondlake.plans import landing_jobs, pipeline_jobs
 from bondlake.schemas import RECORD_COLUMNS
+from bondlake.session import run_folder
+from bondlake.sources import jdbc
+from bondlake.streaming import capture
 from helpers import normalise
 
 
@@ -95,8 +99,39 @@ def test_jdbc_load_replace_replace_append(spark, root):
     assert normalise([tuple(r) for r in out.collect()]) == normalise(expected)
 
 
+def test_a_load_with_one_stamp_still_splits(spark, root):
+    url = jdbc.private_url(spark, "one_stamp")
+    rows = spark.read.parquet(os.path.join(root, "source_quotes.parquet")).select(*RECORD_COLUMNS)
+    rows = rows.withColumn("dt_update", F.lit("2026-01-02 03:04:05").cast("timestamp_ntz"))
+    jdbc.load_quotes(rows, url, "quotes", "replace")
+    ranges = jdbc.sized_ranges(spark, url, "quotes", rows_per_range=100)
+    assert len(ranges) == -(-rows.count() // 100)
+    read = jdbc.read_quotes(spark, url, "quotes", ranges=ranges)
+    assert read.rdd.getNumPartitions() == len(ranges)
+    assert normalise([tuple(r) for r in read.collect()]) == normalise([tuple(r) for r in rows.collect()])
+
+
+def test_second_capture_takes_only_new_rows(spark, root):
+    state = run_folder(spark, "capture_state")
+    first = landing_jobs.incremental_capture_job(spark, root, state=state).count()
+    assert first > 0
+    assert landing_jobs.incremental_capture_job(spark, root, state=state).count() == 0
+
+
+def test_adjoining_capture_bounds_take_each_row_once(spark, root):
+    rows = spark.read.parquet(os.path.join(root, "source_quotes.parquet")).filter("dt_update is not null")
+    start, middle, end = dt.datetime(1900, 1, 1), dt.datetime(2021, 1, 1), dt.datetime(2200, 1, 1)
+    tables = [r[0] for r in rows.select("source_table").distinct().collect()]
+    parts = [
+        landing_jobs.incremental_capture_job(spark, root, dict.fromkeys(tables, a), dict.fromkeys(tables, b))
+        for a, b in ((start, middle), (middle, end))
+    ]
+    got = [tuple(r) for p in parts for r in p.collect()]
+    assert normalise(got) == normalise([tuple(r) for r in rows.select("source_table", *RECORD_COLUMNS).collect()])
+
+
 def test_jdbc_scan_ranges_equal_single_read(spark, root):
-    out = landing_jobs.jdbc_scan_job(spark, root)
+    out = landing_jobs.jdbc_scan_job(spark, root, rows_per_range=100)
     batch = spark.read.parquet(os.path.join(root, "source_quotes.parquet")).filter(
         F.col("source_table") == "cotacoes_pre"
     ).select(*RECORD_COLUMNS)
@@ -137,11 +172,6 @@ def test_inject_anomalies(spark, root):
 
 
 def test_capture_restart_and_crash_before_mark(spark, root):
-    import datetime as dt
-
-    from bondlake.session import run_folder
-    from bondlake.streaming import capture
-
     rows = spark.read.parquet(os.path.join(root, "source_quotes.parquet"))
     table = "cotacoes_ipca"
 
