@@ -54,9 +54,14 @@ def gold_incremental_refresh_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_partitioned_write_job(spark: SparkSession, root: str) -> DataFrame:
-    """Write Silver partitioned by family and quote year; filtered reads prune folders."""
+    """Write Silver partitioned by family and quote year; filtered reads prune folders.
+
+    Rows are brought together by folder first, so a folder gets as few files as
+    its size asks for; Spark splits a large one over several tasks.
+    """
     path = run_folder(spark, "silver_partitioned")
     out = silver(spark, root).withColumn("quote_year", F.year("Data_Base"))
+    out = out.hint("rebalance", F.col("family"), F.col("quote_year"))
     out.write.mode("overwrite").partitionBy("family", "quote_year").parquet(path)
     back = spark.read.parquet(path)
     return back.select("family", F.col("quote_year").cast("int").alias("quote_year"), *RECORD_COLUMNS)
