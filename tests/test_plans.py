@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bondlake.plans import landing_jobs, refine_jobs
+from bondlake.schemas import FAMILIES
 
 
 def plan_text(df) -> str:
@@ -10,11 +11,18 @@ def plan_text(df) -> str:
 
 
 def test_ranking_plan(spark, small):
-    plan = plan_text(refine_jobs.gold_ranking_sql_job(spark, small))
-    assert plan.count("WindowGroupLimit") >= 2
-    assert "EqualTo(topic," in plan or "topic" in plan
+    # The ranking starts from checkpointed Gold, so Gold's own plan is looked at apart.
+    source = refine_jobs.bronze(spark, small)
+    for family in FAMILIES:
+        gold = plan_text(refine_jobs.family_gold(source, family))
+        assert gold.count("WindowGroupLimit") >= 2
+        assert "EqualTo(topic," in gold
+    ranking = plan_text(refine_jobs.gold_ranking_sql_job(spark, small))
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
-        assert python_node not in plan
+        assert python_node not in gold + ranking
+    # Only the counts per unit of price meet in one task.
+    assert ranking.count("SinglePartition") == 1
+    assert "hashpartitioning(unit" in ranking
 
 
 def test_refine_pushes_filters_into_scan(spark, small):
