@@ -100,30 +100,28 @@ def late_versions(bronze: DataFrame, chunk: int = 100_000) -> DataFrame:
     into chunks: a running maximum inside each (topic, key, chunk), plus the
     maximum of all earlier chunks, computed over one row per chunk.
     """
-    cols = ["topic", "record_offset", *BUSINESS_KEY, "dt_update"]
-    group = ["topic", *BUSINESS_KEY]
-    # One hash partitioning on (topic, key, chunk) serves the copy removal (copies share every
-    # column, so they meet in one partition), the in-chunk window and the per-chunk maxima.
+    # As one struct the key is never null itself, so a plain equality join matches null parts too and
+    # keeps the partitioning that the join's larger side already has.
+    key = F.struct("topic", *BUSINESS_KEY).alias("key")
+    offset = F.col("record_offset")
+    # One hash partitioning on (key, chunk) serves the copy removal (copies share every column, so
+    # they meet in one partition), the in-chunk window, the per-chunk maxima and the join.
     records = (
-        bronze.select(*cols)
-        .filter(F.col("dt_update").isNotNull())
-        .withColumn("chunk", F.floor(F.col("record_offset") / F.lit(chunk)))
-        .repartition(*group, "chunk")
+        bronze.filter(F.col("dt_update").isNotNull())
+        .select(key, (offset - F.pmod(offset, F.lit(chunk))).alias("chunk"), "record_offset", "dt_update")
+        .repartition("key", "chunk")
         .distinct()
     )
-    in_chunk = Window.partitionBy(*group, "chunk").orderBy("record_offset").rowsBetween(Window.unboundedPreceding, -1)
+    in_chunk = Window.partitionBy("key", "chunk").orderBy("record_offset").rowsBetween(Window.unboundedPreceding, -1)
     with_local = records.withColumn("local_max", F.max("dt_update").over(in_chunk))
-    chunk_max = records.groupBy(*group, "chunk").agg(F.max("dt_update").alias("chunk_max"))
-    before = Window.partitionBy(*group).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    prior = chunk_max.withColumn("prior_max", F.max("chunk_max").over(before)).drop("chunk_max")
-    l, r = with_local.alias("l"), prior.alias("r")
-    cond = [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in group + ["chunk"]]
-    joined = l.join(r, cond, "left").select("l.*", F.col("r.prior_max"))
-    newer = F.greatest(F.col("local_max"), F.col("prior_max"))
+    chunk_max = records.groupBy("key", "chunk").agg(F.max("dt_update").alias("chunk_max"))
+    before = Window.partitionBy("key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prior = chunk_max.select("key", "chunk", F.max("chunk_max").over(before).alias("prior_max"))
     return (
-        joined.withColumn("newer_dt_update", newer)
+        with_local.join(prior, ["key", "chunk"])
+        .withColumn("newer_dt_update", F.greatest("local_max", "prior_max"))
         .filter(F.col("newer_dt_update") > F.col("dt_update"))
-        .select(*cols, "newer_dt_update")
+        .select("key.topic", "record_offset", *[f"key.{c}" for c in BUSINESS_KEY], "dt_update", "newer_dt_update")
     )
 
 

@@ -148,35 +148,35 @@ def field_profile(messages: DataFrame) -> DataFrame:
     )
 
 
-def offset_gaps(messages: DataFrame) -> DataFrame:
+def offset_gaps(messages: DataFrame, chunk: int = 100_000) -> DataFrame:
     """Maximal runs of offsets missing strictly between each partition's smallest and largest offset.
 
-    Gap edges are found with anti-joins on the exact offset (hash-distributed,
-    so a partition with billions of offsets never lands in one task); only the
-    gap edges, a small set, are then ordered and paired per partition.
+    Each offset is compared with the next one inside its chunk of offsets, and
+    each chunk's last offset with the next chunk's first. One shuffle on
+    (partition, chunk) serves both, so a partition with billions of offsets
+    never lands in one task; only one row per chunk is ordered per partition.
     """
     part = ["topic", "kafka_partition"]
-    present = messages.select(*part, "msg_offset").distinct()
-    bounds = present.groupBy(*part).agg(F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi"))
-    after = present.select(*part, (F.col("msg_offset") + 1).alias("msg_offset"))
-    before = present.select(*part, (F.col("msg_offset") - 1).alias("msg_offset"))
-    starts = (
-        after.join(present, [*part, "msg_offset"], "left_anti")
-        .join(bounds, part)
-        .filter(F.col("msg_offset") < F.col("hi"))
-        .select(*part, F.col("msg_offset").alias("gap_start"))
+    offset = F.col("msg_offset")
+    present = (
+        messages.select(*part, "msg_offset", (offset - F.pmod(offset, F.lit(chunk))).alias("chunk"))
+        .repartition(*part, "chunk")
+        .distinct()
     )
-    ends = (
-        before.join(present, [*part, "msg_offset"], "left_anti")
-        .join(bounds, part)
-        .filter(F.col("msg_offset") > F.col("lo"))
-        .select(*part, F.col("msg_offset").alias("gap_end"))
-    )
-    n_start = F.row_number().over(Window.partitionBy(*part).orderBy("gap_start"))
-    n_end = F.row_number().over(Window.partitionBy(*part).orderBy("gap_end"))
-    paired = starts.withColumn("k", n_start).join(ends.withColumn("k", n_end), [*part, "k"])
-    return paired.select(
-        *part, "gap_start", "gap_end", (F.col("gap_end") - F.col("gap_start") + 1).alias("n_missing")
+    following = F.lead("msg_offset").over(Window.partitionBy(*part, "chunk").orderBy("msg_offset"))
+    inside = present.select(*part, offset.alias("last"), following.alias("next"))
+    chunks = present.groupBy(*part, "chunk").agg(F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last"))
+    next_first = F.lead("first").over(Window.partitionBy(*part).orderBy("chunk"))
+    between = chunks.select(*part, "last", next_first.alias("next"))
+    return (
+        inside.unionByName(between)
+        .filter(F.col("next") > F.col("last") + 1)
+        .select(
+            *part,
+            (F.col("last") + 1).alias("gap_start"),
+            (F.col("next") - 1).alias("gap_end"),
+            (F.col("next") - F.col("last") - 1).alias("n_missing"),
+        )
     )
 
 

@@ -267,12 +267,23 @@ def bronze_records_from_csv(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def land_csv_records(spark: SparkSession, root: str, bronze_root: str, topics: list[str], max_records: int) -> None:
+    """Write the CSV files' records as Bronze JSON per topic.
+
+    The lines are decoded and parsed once, into one staged folder per topic that
+    the JSON files are then written from.
+    """
+    records = bronze_records_from_csv(spark, root)
+    staged = run_folder(spark, "csv_records")
+    records.write.partitionBy("topic").parquet(staged)
+    bronze_json.write_topics(spark.read.schema(records.schema).parquet(staged), bronze_root, topics, max_records)
+
+
 def offline_csv_to_bronze_job(spark: SparkSession, root: str, max_records: int = 100_000) -> DataFrame:
     """Convert the CSV files straight into Bronze JSON records per topic and read them back."""
     bronze_root = run_folder(spark, "offline_bronze")
-    records = bronze_records_from_csv(spark, root)
     topics = [topic_of_table(t) for t in SOURCE_TABLES]
-    bronze_json.write_topics(records, bronze_root, topics, max_records)
+    land_csv_records(spark, root, bronze_root, topics, max_records)
     landed = bronze_json.read_topics(spark, bronze_root, topics)
     for row in landed.groupBy("topic").count().collect():
         print(f"[offline bronze] {row['topic']}: {row['count']} records")

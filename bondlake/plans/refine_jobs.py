@@ -69,16 +69,17 @@ def family_gold(bronze_df: DataFrame, family: str) -> DataFrame:
 def write_family_silver(
     topic_rows: DataFrame, path: str, write: Callable[[DataFrame, str], None] = overwrite_parquet
 ) -> dict[str, int]:
-    """Refine one family's Bronze rows into its Silver; returns the funnel counted during the write.
+    """Refine one family's Bronze rows into its Silver; returns the funnel.
 
-    The raw and invalid counts are observed on the rows flowing into the refine,
-    and the final count on the rows written, so the funnel costs no extra pass.
+    The final count is observed on the rows written. Raw and invalid rows are
+    counted by a query of their own over the two columns that decide validity:
+    counts observed before a shuffle would rise when a lost executor's tasks run again.
     """
-    seen, written = Observation(), Observation()
-    observed = topic_rows.observe(seen, F.count(F.lit(1)).alias("raw"), F.count_if(~is_valid()).alias("invalid"))
-    write(refine_to_silver(observed).drop("family").observe(written, F.count(F.lit(1)).alias("final")), path)
-    counts = {**seen.get, **written.get}
-    return {**counts, "removed": counts["raw"] - counts["invalid"] - counts["final"]}
+    written = Observation()
+    write(refine_to_silver(topic_rows).drop("family").observe(written, F.count(F.lit(1)).alias("final")), path)
+    raw, invalid = topic_rows.agg(F.count(F.lit(1)), F.count_if(~is_valid())).first()
+    final = written.get["final"]
+    return {"raw": raw, "invalid": invalid, "final": final, "removed": raw - invalid - final}
 
 
 def write_silver(

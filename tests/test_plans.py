@@ -36,7 +36,8 @@ def test_refine_pushes_filters_into_scan(spark, small):
 
 def test_offset_gaps_avoid_partition_wide_windows(spark, small):
     plan = plan_text(landing_jobs.topic_offset_gaps_job(spark, small))
-    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert "Join" not in plan and "CartesianProduct" not in plan
+    assert "SinglePartition" not in plan
 
 
 def test_merge_reduces_per_key_before_clustering(spark, small):
