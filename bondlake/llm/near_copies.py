@@ -3,8 +3,8 @@
 A signature holds `CHUNKS * SLOTS` slots, each 16 bits of the smallest hash of a text's word shingles;
 two texts agree in a slot with the probability of their sets' similarity. By the pigeonhole principle,
 signatures that differ in fewer than `2 * CHUNKS` slots differ in at most one slot of some chunk, so
-each chunk is indexed once for each slot left out and all such pairs meet. At a similarity of 0.85 a
-pair fails to meet about twice in 100,000 times. What meets is then compared on its full sets.
+each chunk is indexed once for each slot left out and all such pairs meet. A pair fails to meet about
+twice in 100,000 times at a similarity of 0.85, and three times in 10,000 at 0.8. What meets is then compared on its full sets.
 """
 
 from __future__ import annotations
@@ -150,9 +150,9 @@ def group_near_copies(docs: DataFrame, words: int = 3, percent: int = 85) -> Dat
     keys = sets.select("first_id", F.explode("keys").alias("key"))
     met = keys.groupBy("key").agg(F.min("first_id").alias("least"), F.count("*").alias("n")).filter("n > 1")
     families = components(keys.join(met, "key").select(F.col("first_id").alias("a"), F.col("least").alias("b")))
-    members = docs.select(F.col("doc_id").cast("long"), "text").join(
-        families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")), "doc_id"
-    )
+    # The families grow with the corpus, so they are never sent to every task; their side is hashed, so texts are not sorted.
+    family_of = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")).hint("shuffle_hash")
+    members = docs.select(F.col("doc_id").cast("long"), "text").join(family_of, "doc_id")
     linked = components(compare_families(members, words, percent))
     firsts = sets.select("set_id", "first_id").join(linked.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         F.col("set_id"), F.coalesce("component", "first_id").alias("component")
