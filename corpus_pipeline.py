@@ -31,7 +31,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    return _without(docs, near_copies.group_near_copies(docs).filter("not kept"))
+    """Near-copies share at least 80% of their five-word shingles; the smallest id of a group stays."""
+    return _without(docs, near_copies.group_near_copies(docs, words=5, percent=80).filter("not kept"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
