@@ -78,18 +78,17 @@ def base_rules(docs: DataFrame) -> DataFrame:
 def boilerplate_share(docs: DataFrame, most_documents: int) -> DataFrame:
     """The share of each document's characters in lines that too many documents of its host have.
 
-    A document is known by the smallest hash among its lines, so copies and near copies of a page
-    count as one document and do not turn its own text into boilerplate.
+    Exact copies of a text count as one document, so they do not turn its own lines into boilerplate.
     """
     normal = lambda line: F.lower(_trimmed(line))
     lines = (
         docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("lines"))
         .withColumn("lines", F.transform("lines", lambda l: F.struct(F.xxhash64(normal(l)).alias("line"), F.char_length(_trimmed(l)).alias("chars"))))
         .withColumn("lines", F.filter("lines", lambda l: l["chars"] > 0))
-        .select("doc_id", "source", "text_hash", F.array_min("lines.line").alias("page"), F.inline("lines"))
+        .select("doc_id", "source", "text_hash", F.inline("lines"))
     )
     frequent = (
-        lines.groupBy("source", "line").agg(F.count_distinct("page").alias("pages")).filter(F.col("pages") > most_documents)
+        lines.groupBy("source", "line").agg(F.count_distinct("text_hash").alias("texts")).filter(F.col("texts") > most_documents)
         .select(F.col("source").alias("host"), F.col("line").alias("host_line"), F.lit(True).alias("frequent"))
     )
     return (

@@ -126,6 +126,15 @@ def test_documents_of_boilerplate_go_and_others_stay(spark):
     assert {r.doc_id for r in quality.judge(docs, most_documents=10).filter("not kept").collect()} == {100}
 
 
+def test_boilerplate_of_many_lines_is_found(spark):
+    menu = "\n".join(f"menu {j} of the site" for j in range(20))
+    rows = [(k, f"{menu}\nown {k}", "a") for k in range(40)]
+    # Exact copies are one document: their lines are no boilerplate.
+    page = "\n".join(f"line {j} of a page" for j in range(20))
+    docs = spark.createDataFrame(rows + [(100 + k, page, "a") for k in range(40)], "doc_id long, text string, source string")
+    assert {r.doc_id for r in quality.judge(docs).filter("not kept").collect()} == set(range(40))
+
+
 def test_odd_and_empty_tables(spark, odd, docs):
     table = spark.read.parquet(f"{odd}/documents.parquet")
     none = docs.limit(0)
