@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bondlake.llm import byte_pairs, fingerprints, languages, licences, likelihood, near_copies, packing, quality, repeats
 
@@ -51,8 +52,8 @@ def without_repeats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Judge every document by its own text and by how much of it is its host's boilerplate."""
-    return quality.judge(_documents(spark, root))
+    """Judge every document by its own text and its host's boilerplate, and digest what is left of it."""
+    return quality.judge(_documents(spark, root)).withColumn("kept_sha256", F.sha2("kept_text", 256)).drop("kept_text")
 
 
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:

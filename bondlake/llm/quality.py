@@ -1,7 +1,7 @@
 """Quality rules for documents, with boilerplate found by how many documents of a host share a line.
 
 All of it is Spark expressions: words, lines and word windows are arrays inside each row, so only
-line hashes and a few counts per document are ever shuffled.
+line hashes are shuffled, and texts only where the hosts' frequent lines are too many for every task.
 """
 
 from __future__ import annotations
@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bondlake.session import run_folder
+
 #: ASCII white space; everything between is a word.
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -55,16 +57,14 @@ def repeated_words(words: Column, window: int = WINDOW) -> Column:
 
 
 def base_rules(docs: DataFrame) -> DataFrame:
-    """Counts per document that need no other document, and whether they fail it."""
+    """Counts per document that need no other document, and whether they fail it; other columns stay."""
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda l: _trimmed(l) != "")
+    others = [c for c in docs.columns if c != "text"]
     return (
-        docs.select(
-            "doc_id", F.xxhash64("text").alias("text_hash"), text.alias("text"), words(text).alias("words"), lines.alias("lines")
-        )
+        docs.select(*others, text.alias("text"), words(text).alias("words"), lines.alias("lines"))
         .select(
-            "doc_id",
-            "text_hash",
+            *others,
             F.size("words").cast("long").alias("n_words"),
             F.char_length(F.translate("text", SPACE, "")).cast("long").alias("word_chars"),
             (F.char_length("text") - F.char_length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
@@ -75,44 +75,58 @@ def base_rules(docs: DataFrame) -> DataFrame:
     )
 
 
-def boilerplate_share(docs: DataFrame, most_documents: int) -> DataFrame:
-    """The share of each document's characters in lines that too many documents of its host have.
+def _line_hash(line: Column) -> Column:
+    return F.xxhash64(F.lower(_trimmed(line)))
+
+
+def frequent_lines(docs: DataFrame, most_documents: int) -> DataFrame:
+    """For each `host` that has any: the hashes of the `lines` that too many of its documents have.
 
     Exact copies of a text count as one document, so they do not turn its own lines into boilerplate.
     """
-    normal = lambda line: F.lower(_trimmed(line))
-    lines = (
-        docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("lines"))
-        .withColumn("lines", F.transform("lines", lambda l: F.struct(F.xxhash64(normal(l)).alias("line"), F.char_length(_trimmed(l)).alias("chars"))))
-        .withColumn("lines", F.filter("lines", lambda l: l["chars"] > 0))
-        .select("doc_id", "source", "text_hash", F.inline("lines"))
-    )
-    frequent = (
-        lines.groupBy("source", "line").agg(F.count_distinct("text_hash").alias("texts")).filter(F.col("texts") > most_documents)
-        .select(F.col("source").alias("host"), F.col("line").alias("host_line"), F.lit(True).alias("frequent"))
-    )
+    lines = F.filter(F.split("text", "\n"), lambda l: _trimmed(l) != "")
     return (
-        lines.join(frequent, F.col("source").eqNullSafe(F.col("host")) & (F.col("line") == F.col("host_line")), "left")
-        .groupBy("doc_id", "text_hash")
-        .agg((F.sum(F.when(F.col("frequent"), F.col("chars")).otherwise(0)) / F.sum("chars")).alias("boilerplate"))
+        docs.select(F.col("source").alias("host"), F.xxhash64("text").alias("text_hash"), F.explode(F.transform(lines, _line_hash)).alias("line"))
+        .groupBy("host", "line").agg(F.count_distinct("text_hash").alias("texts")).filter(F.col("texts") > most_documents)
+        .groupBy("host").agg(F.collect_list("line").alias("lines"))
     )
 
 
-def judge(docs: DataFrame, most_documents: int = 30, most_boilerplate: float = 0.9) -> DataFrame:
-    """Quality counts and verdict for every document.
+def without_lines(text: Column, hashes: Column) -> Column:
+    """The text without the lines of these hashes (`text`), and the share of its characters that they had."""
+
+    def cut(found: Column) -> Column:
+        chars = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda n, l: n + F.char_length(_trimmed(l)))
+        left = lambda lines: F.filter(lines, lambda l: ~F.array_contains(found, _line_hash(l)))
+        parts = _let(F.split(text, "\n"), lambda lines: F.struct(lines.alias("all"), left(lines).alias("left")))
+        return _let(parts, lambda p: F.struct(
+            F.array_join(p["left"], "\n").alias("text"), (1 - chars(p["left"]) / chars(p["all"])).alias("share")
+        ))
+
+    whole = F.struct(text.alias("text"), F.lit(0.0).alias("share"))
+    found = F.array_intersect(F.transform(F.split(text, "\n"), _line_hash), hashes)
+    return F.when(hashes.isNull() | text.isNull(), whole).otherwise(_let(found, lambda f: F.when(F.size(f) == 0, whole).otherwise(cut(f))))
 
-    `docs` needs `doc_id`, `text` and `source` (the host); other columns are ignored. Lines that more
-    than `most_documents` documents of one host share are taken out, and documents that lose more than
-    `most_boilerplate` of their characters are rejected, as are those that fail the base rules (under
-    20 words, or over 30% of them in repeated windows). Returns one row per input row. A null text has
-    no words and fails; null hosts form one host; repeated rows get the same verdict.
+
+def judge(docs: DataFrame, most_documents: int = 30, most_boilerplate: float = 0.9) -> DataFrame:
+    """Quality counts and verdict for every document, and its text without boilerplate.
+
+    `docs` needs `doc_id` (of any type, only handed on), `text` and `source` (the host); other columns are
+    ignored. Lines that more than `most_documents` documents of one host share are taken out of
+    `kept_text`, and documents that lose more than `most_boilerplate` of their characters are rejected, as
+    are those that fail the base rules (under 20 words, or over 30% of them in repeated windows; counted
+    in the text as given). Returns one row per input row. A null text has no words and fails; null hosts
+    form one host; repeated rows get the same verdict.
     """
-    share = boilerplate_share(docs, most_documents).select(
-        F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "boilerplate"
-    )
-    base = base_rules(docs)
-    return base.join(share, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left").select(
+    spark = docs.sparkSession
+    folder = run_folder(spark, "quality")
+    # Once written, the table's size is known: a small one is sent to every task, and texts need no shuffle.
+    frequent_lines(docs, most_documents).write.parquet(f"{folder}/frequent")
+    frequent = spark.read.parquet(f"{folder}/frequent")
+    rows = docs.select("doc_id", "text", "source").join(frequent, F.col("source").eqNullSafe(F.col("host")), "left")
+    cut = rows.select("doc_id", "text", without_lines(F.col("text"), F.col("lines")).alias("cut"))
+    return base_rules(cut).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & (F.coalesce("boilerplate", F.lit(0.0)) <= most_boilerplate)).alias("kept"),
-        F.coalesce("boilerplate", F.lit(0.0)).alias("boilerplate"),
+        (~F.col("base_failed") & (F.col("cut.share") <= most_boilerplate)).alias("kept"),
+        F.col("cut.share").alias("boilerplate"), F.col("cut.text").alias("kept_text"),
     )

@@ -22,8 +22,16 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
+def _with_text(cut: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of `docs`, with `kept_text` as the text."""
+    n_chars = F.char_length("kept_text").cast(docs.schema["n_chars"].dataType)
+    return cut.withColumns({"text": F.col("kept_text"), "n_chars": n_chars}).select(docs.columns)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    return _without(docs, quality.judge(docs).filter("not kept"))
+    """Documents stay without their host's boilerplate lines."""
+    judged = quality.judge(docs.select(F.struct(*docs.columns).alias("doc_id"), "text", "source")).filter("kept")
+    return _with_text(judged.select("doc_id.*", "kept_text"), docs)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

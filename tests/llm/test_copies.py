@@ -8,7 +8,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from bondlake.llm import fingerprints, near_copies, quality, repeats
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -135,6 +137,17 @@ def test_boilerplate_of_many_lines_is_found(spark):
     assert {r.doc_id for r in quality.judge(docs).filter("not kept").collect()} == set(range(40))
 
 
+def test_boilerplate_lines_are_taken_out(spark):
+    own = lambda k: "\n\n".join(" ".join(f"own{k}word{10 * i + j}" for j in range(12)) for i in range(3))
+    rows = [(k, f"Menu  one\n{own(k)}\n menu two ", None if k % 2 else "a") for k in range(80)] + [(100, f"Menu  one\n{own(100)}", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("n_chars", F.char_length("text"))
+    found = {r.doc_id: r for r in corpus_pipeline.keep_good_documents(spark, docs, "").collect()}
+    assert {k: r.text for k, r in found.items()} == {k: own(k) for k in range(80)} | {100: rows[-1][1]}
+    assert all(r.n_chars == len(r.text) for r in found.values())
+    shares = {r.doc_id: r.boilerplate for r in quality.judge(docs).collect()}
+    assert shares[100] == 0 and shares[3] == pytest.approx(17 / (17 + len(own(3).replace("\n", ""))))
+
+
 def test_odd_and_empty_tables(spark, odd, docs):
     table = spark.read.parquet(f"{odd}/documents.parquet")
     none = docs.limit(0)
