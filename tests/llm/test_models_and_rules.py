@@ -69,6 +69,71 @@ def test_licences(spark):
     assert found[2].matches[0].sentences == ["mit-grant", "mit-notice", "as-is"]
 
 
+GNU = """    This {0} is free software{1} you can redistribute it and/or modify
+    it under the terms of the GNU {2} as published by
+    the Free Software Foundation{3} either version {4} of the License, or
+    (at your option) any later version.
+
+    This {0} is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+"""
+BSD = """Copyright (c) 2020, Example
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+NOTICES = {
+    "GPL-3.0-or-later": GNU.format("program", ":", "General Public License", ",", "3"),
+    "GPL-2.0-or-later": GNU.format("program", ";", "General Public License", ";", "2"),
+    "LGPL-2.1-or-later": GNU.format("library", ";", "Lesser General Public\n    License", ";", "2.1"),
+    "AGPL-3.0-or-later": GNU.format("program", ":", "Affero General Public License", ",", "3"),
+    "GPL-2.0": """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License version 2 as
+ * published by the Free Software Foundation.
+""",
+    "BSD-2-Clause": BSD,
+    "BSD-3-Clause": BSD + """
+3. Neither the name of the Example Project nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+""",
+    "MPL-2.0": """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
+""",
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+""",
+    "Zlib": """This software is provided 'as-is', without any express or implied warranty.
+
+Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:
+""",
+}
+
+
+def test_original_notices(spark):
+    docs = spark.createDataFrame(list(NOTICES.items()) + [("none", "Changes\nVersion 2.\nVersion 3.")], "doc_id string, text string")
+    found = {r.doc_id: r.licences for r in licences.scan_licences(docs).collect()}
+    assert found == {name: [name] for name in NOTICES} | {"none": []}
+
+
 @pytest.fixture
 def chats(spark):
     # Chat turns made up for this test.
