@@ -4,7 +4,7 @@ The network sees two words on either side of a masked one and predicts it; a doc
 sum of the log-probabilities of all its words, each predicted from both sides. Words are known by their
 hash, in `GROUPS` groups of `GROUPS`; the network predicts the group, then the word within it.
 
-Training masks a share of every document's words. Each task trains its own copy on its documents, and
+Training masks every word of every document once, an equal share in each round. Each task trains its own copy on its documents, and
 the copies are averaged by the number of words they saw, round after round.
 """
 
@@ -24,8 +24,7 @@ GROUPS = 64
 WORDS = GROUPS * GROUPS
 SIDE = 2
 WIDTH, HIDDEN = 16, 32
-#: One word in so many is masked in each training round.
-MASKED = 12
+#: Training rounds; each masks one word in so many, and together they mask all.
 ROUNDS = 2
 #: Masked words of one training step.
 STEP = 256
@@ -95,8 +94,7 @@ def learn(w: dict[str, np.ndarray], seen: dict[str, np.ndarray], words: np.ndarr
     slopes["within"] = np.eye(GROUPS, dtype=np.float32)[words // GROUPS].T @ wrong[:, GROUPS:]
     to_words = (back @ w["inner"][:-1].T).reshape(-1, WIDTH)
     touched, at = np.unique(around, return_inverse=True)
-    order = np.argsort(at.ravel(), kind="stable")
-    sums = np.add.reduceat(to_words[order], np.searchsorted(at.ravel()[order], np.arange(len(touched))))
+    sums = np.stack([np.bincount(at.ravel(), column, len(touched)) for column in to_words.T], 1).astype(np.float32)
     for name, slope in slopes.items():
         seen[name] += slope**2
         w[name] -= rate * slope / np.sqrt(seen[name])
@@ -117,7 +115,7 @@ def train(docs: DataFrame) -> np.ndarray:
                 for part in in_parts(batch.column("text").to_pylist()):
                     words, around, counts = contexts(part)
                     place = np.arange(len(words)) - np.repeat(np.cumsum(counts) - counts, counts)
-                    masked = np.flatnonzero(mixed(place.astype(np.uint64)) % np.uint64(MASKED) == turn)
+                    masked = np.flatnonzero(mixed(place.astype(np.uint64)) % np.uint64(ROUNDS) == turn)
                     np.random.default_rng(turn).shuffle(masked)
                     for a in range(0, len(masked), STEP):
                         learn(w, seen, words[masked[a : a + STEP]], around[masked[a : a + STEP]])

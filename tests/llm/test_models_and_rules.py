@@ -52,6 +52,11 @@ def test_predictions_are_probabilities_and_training_helps(spark):
     assert likelihood.score_documents(docs.limit(0)).count() == 0
 
 
+def test_words_are_learned_at_every_place(spark):
+    docs = spark.createDataFrame([(k, "a b c d e f g h i j") for k in range(20_000)], "doc_id long, text string")
+    assert likelihood.score_documents(docs).first().mean_log_likelihood > -1
+
+
 def test_licences(spark):
     mit = " ".join(licences.SENTENCES[k][0].capitalize() + "." for k in ("mit-grant", "mit-notice", "as-is"))
     texts = {
