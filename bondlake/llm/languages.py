@@ -235,10 +235,14 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def learn(docs: DataFrame, most_lines: int = 8_000) -> Chain:
+    """Train on the labelled documents that are not held out; without any, the model has no languages."""
+    return train(sample_lines(docs.filter(~held_out()), most_lines))
+
+
 def identify(docs: DataFrame, most_lines: int = 8_000) -> DataFrame:
     """Train on at most about `most_lines` lines of labelled documents, then label every document.
 
     `docs` needs `doc_id`, `text` and `lang`. Returns `label_languages` of all rows, with `held_out`.
     """
-    model = train(sample_lines(docs.filter(~held_out()), most_lines))
-    return label_languages(docs, model).withColumn("held_out", held_out())
+    return label_languages(docs, learn(docs, most_lines)).withColumn("held_out", held_out())

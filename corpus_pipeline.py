@@ -35,7 +35,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    return _without(docs, languages.identify(docs).filter(F.col("score") < LEAST_SHARE))
+    """Documents stay if one language has enough of their words; where no document that the model may
+    learn from has a language, all that have letters stay."""
+    model = languages.learn(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    return _without(docs, languages.label_languages(docs, model).filter(F.col("score") < LEAST_SHARE))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

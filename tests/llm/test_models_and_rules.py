@@ -7,6 +7,7 @@ import itertools
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from bondlake.llm import languages, licences, likelihood, preferences
 
 
@@ -25,6 +26,11 @@ def test_texts_without_letters_and_tables_without_labels(spark):
         assert all((r.lang_pred, r.score) == ("und", 0) for r in rows if r.doc_id != 3)
 
 
+def test_documents_without_any_label_stay_if_they_have_letters(spark):
+    docs = spark.createDataFrame([(1, "the cat", None), (2, "12 ?!", None), (3, None, None), (4, "日本", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 4}
+
+
 def test_forward_backward_equals_the_sum_over_all_paths():
     rng = np.random.default_rng(1)
     scores, moves = rng.normal(size=(1, 4, 3)), rng.normal(size=(3, 3))
