@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes all documents that the one before it kept, read back from Parquet, and its decisions
-take effect. All stages but the last return the columns of the documents table. Rows without an id are
-judged like others, but only rows with an id can be taken out.
+take effect. All stages but the last return the columns of the documents table. The first stage gives
+every document an id of its own, by which the later ones judge it and take it out.
 """
 
 from __future__ import annotations
@@ -22,6 +22,26 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """Every document once, with an id that no other has.
+
+    Of rows with the same id and text one stays. Rows without an id, and further texts of one id, get new
+    ids above the largest.
+    """
+    spark = docs.sparkSession
+    folder = run_folder(spark, "own_ids")
+    text_hash = F.xxhash64("text")
+    docs.groupBy("doc_id").agg(F.count("*").alias("n_rows"), F.min(text_hash).alias("first_text")).filter(
+        "doc_id is not null and n_rows > 1"
+    ).select("doc_id", "first_text").write.parquet(f"{folder}/repeated")
+    repeated = spark.read.parquet(f"{folder}/repeated")
+    largest = docs.agg(F.max("doc_id")).first()[0] or 0
+    texts = docs.join(repeated, "doc_id").dropDuplicates(["doc_id", "text"])
+    texts = texts.withColumn("doc_id", F.when(text_hash == F.col("first_text"), F.col("doc_id"))).select(docs.columns)
+    new_id = F.lit(largest + 1) + F.monotonically_increasing_id()
+    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(texts).withColumn("doc_id", F.coalesce("doc_id", new_id))
+
+
 def _with_text(cut: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of `docs`, with `kept_text` as the text."""
     n_chars = F.char_length("kept_text").cast(docs.schema["n_chars"].dataType)
@@ -29,7 +49,8 @@ def _with_text(cut: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents stay without their host's boilerplate lines."""
+    """Documents stay once, without their host's boilerplate lines."""
+    docs = with_own_ids(docs)
     judged = quality.judge(docs.select(F.struct(*docs.columns).alias("doc_id"), "text", "source")).filter("kept")
     return _with_text(judged.select("doc_id.*", "kept_text"), docs)
 

@@ -6,7 +6,9 @@ import collections
 import hashlib
 import random
 import re
+import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,6 +105,12 @@ def test_shared_passages_share_a_fingerprint():
         assert set(a.tolist()) & set(b.tolist())
 
 
+def test_signatures_of_long_texts_differ():
+    rng = np.random.default_rng(5)
+    a, b = (near_copies.signature(rng.integers(0, 2**64, 100_000, np.uint64)) for _ in range(2))
+    assert (a == b).sum() < 2
+
+
 def test_quality_counts(docs, rows):
     found = {r.doc_id: r for r in quality.judge(docs, most_documents=3).collect()}
     for doc_id, text, *_ in rows:
@@ -148,6 +156,18 @@ def test_boilerplate_lines_are_taken_out(spark):
     assert shares[100] == 0 and shares[3] == pytest.approx(17 / (17 + len(own(3).replace("\n", ""))))
 
 
+def test_rows_delivered_twice_and_rows_without_an_id_stay_once(spark):
+    text = lambda k: " ".join(f"text{k}word{j}" for j in range(40))
+    rows = [(1, text(1)), (1, text(1)), (2, text(2)), (2, text(3)), (None, text(4)), (None, text(4)), (None, text(1)), (5, text(5)), (None, "short")]
+    docs = spark.createDataFrame([(*r, "a", len(r[1])) for r in rows], "doc_id long, text string, source string, n_chars long")
+    folder = tempfile.mkdtemp(prefix="run-")
+    corpus_pipeline.keep_good_documents(spark, docs, "").write.parquet(f"{folder}/good")
+    found = corpus_pipeline.keep_one_of_near_copies(spark, spark.read.parquet(f"{folder}/good"), "").collect()
+    assert sorted(r.text for r in found) == [text(k) for k in range(1, 6)]
+    ids = {r.text: r.doc_id for r in found}
+    assert (ids[text(1)], ids[text(5)]) == (1, 5) and 2 in (ids[text(2)], ids[text(3)]) and len(set(ids.values())) == 5
+
+
 def test_odd_and_empty_tables(spark, odd, docs):
     table = spark.read.parquet(f"{odd}/documents.parquet")
     none = docs.limit(0)
