@@ -1,6 +1,6 @@
 """Near-copies of documents by MinHash signatures and a multi-index Hamming join.
 
-A signature holds `CHUNKS * SLOTS` slots, each 16 bits of the smallest hash of a text's word shingles;
+A signature holds `CHUNKS * SLOTS` slots, each 16 mixed bits of the smallest hash of a text's word shingles;
 two texts agree in a slot with the probability of their sets' similarity. By the pigeonhole principle,
 signatures that differ in fewer than `2 * CHUNKS` slots differ in at most one slot of some chunk, so
 each chunk is indexed once for each slot left out and all such pairs meet. A pair fails to meet about
@@ -29,8 +29,11 @@ _MULTIPLIERS = mixed(np.arange(1, CHUNKS * SLOTS + 1, dtype=np.uint64)) | np.uin
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """The signature of a set that is not empty."""
-    return np.array([(shingles * m).min() for m in _MULTIPLIERS]) >> np.uint64(48)
+    """The signature of a set that is not empty.
+
+    The smallest hashes of a large set begin with zeros, so they are mixed before they are cut.
+    """
+    return mixed(np.array([(shingles * m).min() for m in _MULTIPLIERS])) >> np.uint64(48)
 
 
 def index_keys(signatures: np.ndarray) -> np.ndarray:
