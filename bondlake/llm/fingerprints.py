@@ -2,7 +2,8 @@
 
 Every run of `GRAM` characters is hashed, and of every `WINDOW` neighbouring hashes the smallest is kept
 (the rightmost of equal ones), with its place. Two texts that share `GRAM + WINDOW - 1` characters in
-a row therefore always share a kept hash.
+a row therefore always share a kept hash. Short texts have smaller windows, which keep the same hashes
+and more, so that half of a text is always known again if it has `GRAM` characters.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 
 from bondlake.llm.rolling import Rolling, mixed, smallest_of_windows
 
-GRAM = 20
-WINDOW = 64
+GRAM = 10
+WINDOW = 16
 #: Blocks of neighbouring documents for each shuffle partition.
 BLOCKS_EACH = 8
 
@@ -31,7 +32,7 @@ def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> tuple[np.ndarra
     if not len(codes):
         return np.empty(0, np.uint32), np.empty(0, np.int64)
     hashes = Rolling(mixed(codes.astype(np.uint64) + np.uint64(1))).every(min(gram, len(codes)))
-    places = smallest_of_windows(hashes, min(window, len(hashes)))
+    places = smallest_of_windows(hashes, max(1, min(window, len(codes) // 2 - gram + 1)))
     places = places[np.concatenate([[True], places[1:] != places[:-1]])]
     return (hashes[places] >> np.uint64(32)).astype(np.uint32), places
 

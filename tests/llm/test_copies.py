@@ -105,6 +105,16 @@ def test_shared_passages_share_a_fingerprint():
         assert set(a.tolist()) & set(b.tolist())
 
 
+def test_half_of_a_short_text_is_known_again():
+    rng = random.Random(4)
+    text = lambda n: "".join(rng.choice("abcdefghij ") for _ in range(n))
+    for n in range(2 * fingerprints.GRAM, 170):
+        for following in (text(n), text(n // 4)):
+            own = text(n)
+            row = fingerprints._compared(1, own, fingerprints.winnow(own)[0], following, fingerprints.winnow(following)[0])
+            assert row["near_edited"] > 0
+
+
 def test_signatures_of_long_texts_differ():
     rng = np.random.default_rng(5)
     a, b = (near_copies.signature(rng.integers(0, 2**64, 100_000, np.uint64)) for _ in range(2))
