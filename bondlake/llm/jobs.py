@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bondlake.llm import byte_pairs, fingerprints, languages, licences, likelihood, near_copies, packing, quality, repeats
+from bondlake.llm import byte_pairs, fingerprints, languages, licences, likelihood, near_copies, packing, phrases, quality, repeats
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -64,3 +64,12 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
 def stated_licences(spark: SparkSession, root: str) -> DataFrame:
     """Find the licences that every document states."""
     return licences.scan_licences(_documents(spark, root))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Find the documents that repeat ten words or more of a benchmark item."""
+    found = phrases.contamination(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated", "n_near",
+    )

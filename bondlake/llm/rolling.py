@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 
 _ODD = 0x9E3779B97F4A7C15
 _BACK = pow(_ODD, -1, 2**64)
-_powers = np.ones((2, 1), np.uint64)
+#: Powers that a Python worker keeps; longer arrays get their own for as long as they are looked at.
+KEPT = 1 << 20
 
 
 def _power_rows(n: int) -> np.ndarray:
     """The powers of the base and of its inverse, from 0 to n at least."""
-    global _powers
-    if _powers.shape[1] <= n:
-        size = max(2 * _powers.shape[1], n + 1)
-        steps = np.empty((2, size), np.uint64)
-        steps[0], steps[1], steps[:, 0] = _ODD, _BACK, 1
-        _powers = np.cumprod(steps, axis=1, dtype=np.uint64)
-    return _powers
+    return _kept_powers() if n < KEPT else _powers(n + 1)
+
+
+def _powers(size: int) -> np.ndarray:
+    steps = np.empty((2, size), np.uint64)
+    steps[0], steps[1], steps[:, 0] = _ODD, _BACK, 1
+    return np.cumprod(steps, axis=1, dtype=np.uint64)
+
+
+@functools.cache
+def _kept_powers() -> np.ndarray:
+    return _powers(KEPT)
 
 
 def mixed(h: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ import numpy as np
 from bondlake.llm.rolling import Rolling, mixed
 
 #: Characters of text handled at once.
-CHARS_AT_ONCE = 4_000_000
+CHARS_AT_ONCE = 1_000_000
 
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _LOWER = np.arange(256, dtype=np.uint64)
@@ -18,13 +18,13 @@ _LOWER[0x41:0x5B] += 0x20
 _BYTES = mixed(_LOWER + np.uint64(1))
 
 
-def in_parts(texts: list[str | None]) -> Iterator[list[str | None]]:
-    """Texts in order, in lists of a bounded size."""
+def in_parts(texts: list[str | None], most: int = CHARS_AT_ONCE) -> Iterator[list[str | None]]:
+    """Texts in order, in lists of about `most` characters; a longer text ends its list."""
     part, size = [], 0
     for t in texts:
         part.append(t)
         size += len(t or "")
-        if size > CHARS_AT_ONCE:
+        if size > most:
             yield part
             part, size = [], 0
     yield part
