@@ -51,8 +51,7 @@ def _with_text(cut: DataFrame, docs: DataFrame) -> DataFrame:
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents stay once, without their host's boilerplate lines."""
     docs = with_own_ids(docs)
-    judged = quality.judge(docs.select(F.struct(*docs.columns).alias("doc_id"), "text", "source")).filter("kept")
-    return _with_text(judged.select("doc_id.*", "kept_text"), docs)
+    return _with_text(quality.judge_rows(docs).filter("kept").select("row.*", "kept_text"), docs)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
