@@ -7,10 +7,9 @@ a probability for each language, so text that changes language is labelled word
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +17,10 @@ from bondlake.llm.rolling import Rolling, mixed
 
 #: Rows of the weight table; features share rows by their hash.
 BUCKETS = 1 << 16
-#: Words that one chain holds; longer texts go on in the next chain.
+#: Words that one chain labels; longer texts go on in the next chain.
 CHAIN = 128
+#: Words that a chain also looks at on either side, so that moves count between chains too.
+MARGIN = 12
 #: Words remembered by one Python worker; beyond it the memory is emptied and filled anew.
 MEMO_WORDS = 500_000
 #: Words labelled at once.
@@ -28,7 +29,7 @@ UNDETERMINED = "und"
 
 #: Marks and digits that may stand around a word.
 MARKS = "".join(chr(c) for c in range(33, 192) if not chr(c).isalpha()) + "‐‑‒–—―‘’‚“”„…‹›«»"
-_letter = re.compile(r"[^\W\d_]")
+_letter = regex.compile(r"\p{L}")
 
 
 def core(word: str) -> str:
@@ -117,13 +118,12 @@ def forward_backward(scores: np.ndarray, moves: np.ndarray, valid: np.ndarray) -
     return both / both.sum(2, keepdims=True), expected
 
 
-def _chained(parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of one text as chains of CHAIN rows, and which of them exist."""
-    n = len(parts)
-    chains = -(-n // CHAIN)
-    out = np.zeros((chains * CHAIN, parts.shape[1]), parts.dtype)
-    out[:n] = parts
-    return out.reshape(chains, CHAIN, -1), (np.arange(chains * CHAIN) < n).reshape(chains, CHAIN)
+def _chained(parts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of one text as chains, which of them exist, and which of them each chain labels."""
+    first = np.arange(0, len(parts), CHAIN)[:, None]
+    at = np.maximum(first - MARGIN, 0) + np.arange(CHAIN + 2 * MARGIN)
+    valid = at < len(parts)
+    return parts[np.minimum(at, len(parts) - 1)], valid, valid & (at >= first) & (at < first + CHAIN)
 
 
 def train(lines: list[tuple[str, str]], rounds: int = 4, rate: float = 0.3, seed: int = 7) -> Chain:
@@ -196,10 +196,11 @@ def label_languages(docs: DataFrame, model: Chain) -> DataFrame:
 
     def judged(texts: list[np.ndarray]) -> list[tuple[str, float, int]]:
         parts = [_chained(s) for s in texts]
-        likely, _ = forward_backward(np.concatenate([p[0] for p in parts]), moves, valid := np.concatenate([p[1] for p in parts]))
-        likely *= valid[:, :, None]
+        chains, valid, own = (np.concatenate(p) for p in zip(*parts))
+        likely, _ = forward_backward(chains, moves, valid)
         best = likely.argmax(2)
-        changes = ((best[:, 1:] != best[:, :-1]) & valid[:, 1:]).sum(1)
+        changes = ((best[:, 1:] != best[:, :-1]) & own[:, 1:]).sum(1)
+        likely *= own[:, :, None]
         firsts = np.cumsum([0, *(len(p[0]) for p in parts[:-1])])
         shares = np.add.reduceat(likely.sum(1), firsts, 0)
         shares /= shares.sum(1, keepdims=True)

@@ -94,11 +94,18 @@ for _kind, _name in {
     SENTENCES[f"cc-{_kind}-4"] = [_short, f"this work is {_short}", f"this work is licensed under a creative commons {_name} 4 0 international license"]
     RULES.append((f"CC-{_kind.upper()}-4.0", [f"cc-{_kind}-4"]))
 
+#: Begins the identifier of a line that states a licence by its short name.
+SPDX = "spdx "
 _IDS = {sentence: name for name, sentences in SENTENCES.items() for sentence in sentences}
 #: Every known sentence has one of these.
 _MARKS = r"(?i)licen[sc]e|permi|cc|copyright|public domain|rights reserved|redistribut|as.is|advertising materials|version [23]"
 _end = re.compile(r"(?<=[.!?:;])\s+|\n\s*\n")
 _line_end = re.compile(r"(?<=[.!?:;])\s+|\n")
+#: A full stop before a small letter belongs to a name ("Example Inc. nor").
+_capital_end = re.compile(r"(?<=[!?:;])\s+|(?<=\.)\s+(?![a-z])|\n\s*\n")
+#: Sentences that name a licence may have more words around that.
+_naming = re.compile(r"(?<!not )\b(?:" + "|".join(sorted((s for s in _IDS if re.search(r"\bunder (the|a|cc)", s)), key=len, reverse=True)) + r")\b")
+_spdx = re.compile(r"SPDX-License-Identifier:[ \t]*\(?([A-Za-z0-9.+-]+)")
 _other = re.compile(r"[\W_]+")
 #: The BSD licences name the holder here.
 _holder = re.compile(r"^neither the name of .{1,200}? nor the names of (its|their|any) (other )?contributors may\b")
@@ -112,13 +119,20 @@ def _normalised(sentence: str) -> str:
 def known_sentences(text: str) -> list[tuple[int, int, str]]:
     """Start, end and identifier of every licence sentence, whether it is wrapped over lines or stands
     on a line of its own."""
-    found = set()
-    for border in (_end, _line_end):
+    found, naming = {(m.start(), m.end(), SPDX + m[1]) for m in _spdx.finditer(text)}, set()
+    for border in (_end, _line_end, _capital_end):
         start = 0
         for at, after in [*((m.start(), m.end()) for m in border.finditer(text)), (len(text), len(text))]:
-            if name := _IDS.get(_normalised(text[start:at])):
+            sentence = _normalised(text[start:at])
+            if name := _IDS.get(sentence):
                 found.add((start, at, name))
+            elif " under " in sentence and (named := _naming.search(sentence)):
+                naming.add((start, at, _IDS[named[0]]))
             start = after
+    # A name inside a longer sentence counts only where no sentence is known as a whole.
+    for start, at, name in sorted(naming, key=lambda f: f[1] - f[0]):
+        if all(at <= a or b <= start for a, b, _ in found):
+            found.add((start, at, name))
     return sorted(found)
 
 
@@ -129,7 +143,8 @@ def matched_rules(found: list[tuple[int, int, str]]) -> list[dict]:
     """
     names, out, k = [f[2] for f in found], [], 0
     while k < len(found):
-        licence, parts = next((r for r in RULES if names[k : k + len(r[1])] == r[1]), ("unknown", [names[k]]))
+        other = names[k].removeprefix(SPDX) if names[k].startswith(SPDX) else "unknown"
+        licence, parts = next((r for r in RULES if names[k : k + len(r[1])] == r[1]), (other, [names[k]]))
         if licence != "unknown" or not names[k].startswith("version-"):
             out.append({"licence": licence, "start": found[k][0], "end": found[k + len(parts) - 1][1], "sentences": parts})
         k += len(parts)

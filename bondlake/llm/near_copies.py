@@ -3,13 +3,17 @@
 A signature holds `CHUNKS * SLOTS` slots, each 16 mixed bits of the smallest hash of a text's word shingles;
 two texts agree in a slot with the probability of their sets' similarity. By the pigeonhole principle,
 signatures that differ in fewer than `2 * CHUNKS` slots differ in at most one slot of some chunk, so
-each chunk is indexed once for each slot left out and all such pairs meet. A pair fails to meet about
-twice in 100,000 times at a similarity of 0.85, and three times in 10,000 at 0.8. What meets is then compared on its full sets.
+each chunk is indexed once for each slot left out and all such pairs meet. Where they meet, signatures are
+compared, and only pairs that agree in half of the slots go on together: texts that share a template, or just
+one key, do not. A pair fails to get there about three times in 100,000 at a similarity of 0.85, and five times in
+10,000 at 0.8. What goes on is then compared on its full sets.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +26,10 @@ from bondlake.llm.shingles import in_parts, shingle_sets
 from bondlake.session import run_folder
 
 CHUNKS, SLOTS = 6, 5
-#: Documents whose sets one task compares with each other or with as many others.
-BLOCK = 250
+#: Slots in which near signatures agree at least.
+AGREED = 16
+#: Members of a group that meet in one place: so many texts, or so many signatures.
+TEXTS, SIGNATURES = 250, 4000
 
 _MULTIPLIERS = mixed(np.arange(1, CHUNKS * SLOTS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -49,7 +55,7 @@ def index_keys(signatures: np.ndarray) -> np.ndarray:
 
 
 def index_documents(docs: DataFrame, words: int) -> DataFrame:
-    """`doc_id`, `n_shingles`, `set_id` (digest of the set; null if empty) and index `keys` of every text."""
+    """`doc_id`, `n_shingles`, `set_id` (digest of the set; null if empty), `signature` and index `keys` of every text."""
 
     def batches(it):
         for batch in it:
@@ -59,20 +65,32 @@ def index_documents(docs: DataFrame, words: int) -> DataFrame:
                     sizes.append(len(found))
                     digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
                     signatures.append(signature(found) if len(found) else np.zeros(CHUNKS * SLOTS, np.uint64))
-            keys = index_keys(np.array(signatures, np.uint64).reshape(-1, CHUNKS * SLOTS)).astype(np.int64)
+            signatures = np.array(signatures, np.uint64).reshape(-1, CHUNKS * SLOTS)
+            keys = index_keys(signatures).astype(np.int64)
             ends = np.arange(len(sizes) + 1, dtype=np.int32) * keys.shape[1]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.ListArray.from_arrays(ends, keys.ravel())],
-                ["doc_id", "n_shingles", "set_id", "keys"],
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                 pa.array([s.tobytes() for s in signatures.astype("<u2")], pa.binary()), pa.ListArray.from_arrays(ends, keys.ravel())],
+                ["doc_id", "n_shingles", "set_id", "signature", "keys"],
             )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        batches, "doc_id long, n_shingles long, set_id binary, keys array<long>"
+        batches, "doc_id long, n_shingles long, set_id binary, signature binary, keys array<long>"
     )
 
 
-def links_among(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Enough of the pairs of sets that are alike to join all that such pairs connect."""
+def spanning_links(like: Iterable[np.ndarray], n: int) -> list[tuple[int, int]]:
+    """Enough links among `n` things to connect what is alike; `like` has, for the first of them, what is like each."""
+    root, out = np.arange(n), []
+    for i, found in enumerate(like):
+        while len(found := found[root[found] != root[i]]):
+            out.append((i, int(found[0])))
+            root[root == root[found[0]]] = root[i]
+    return out
+
+
+def like_sets(sets: list[np.ndarray], asked: int, percent: int) -> Iterator[np.ndarray]:
+    """For each of the first `asked` sets, those with which it has `percent` per cent of the union in common."""
     doc = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     every = np.concatenate(sets)
     order = np.argsort(every, kind="stable")
@@ -80,57 +98,78 @@ def links_among(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     _, group, sizes = np.unique(every, return_inverse=True, return_counts=True)
     starts, ends = np.cumsum(sizes) - sizes, np.cumsum([0, *(len(s) for s in sets)])
     lengths = np.diff(ends)
-    root, out = np.arange(len(sets)), []
-    for i in range(len(sets)):
+    for i in range(asked):
         mine = group[ends[i] : ends[i + 1]]
         n = sizes[mine]
         at = np.repeat(starts[mine] - np.cumsum(n) + n, n) + np.arange(n.sum())
         shared = np.bincount(holders[at], minlength=len(sets))
-        for j in np.flatnonzero(100 * shared >= percent * (lengths[i] + lengths - shared)):
-            if root[i] != root[j]:
-                out.append((i, int(j)))
-                root[root == root[j]] = root[i]
-    return out
+        yield np.flatnonzero(100 * shared >= percent * (lengths[i] + lengths - shared))
+
+
+def like_texts(texts: list[str], asked: int, words: int, percent: int) -> Iterator[np.ndarray]:
+    return like_sets([s for part in in_parts(texts) for s in shingle_sets(part, words)], asked, percent)
+
 
+def like_signatures(signatures: list[bytes], asked: int) -> Iterator[np.ndarray]:
+    slots = np.frombuffer(b"".join(signatures), "<u2").reshape(-1, CHUNKS * SLOTS)
+    return (np.flatnonzero((slots == one).sum(1) >= AGREED) for one in slots[:asked])
 
-def compare_families(members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links `a`, `b` between the alike documents of each family (`family`, `doc_id`, `text`).
 
-    A large family is dealt into blocks, and each two blocks meet in a task of their own.
+def _meet(asking: DataFrame, members: DataFrame, together: int, like: Callable[[list, int], Iterator[np.ndarray]]) -> DataFrame:
+    """Compare all `asking` rows with all `members` of their family (`family`, `doc_id`, `value`).
+
+    Both sides are dealt into blocks, and each two blocks meet in a place of their own. Returns `family` and links
+    `a`, `b` that connect what is alike, and a row with a null `b` for each member without one.
     """
-    sizes = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    dealt = (
-        members.join(sizes, "family")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select("family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "doc_id", "text")
+    blocks = lambda rows, name: rows.groupBy("family").agg(F.ceil(F.count("*") / together).alias(name))
+    sizes = blocks(members, "across").join(blocks(asking, "down"), "family")
+    own = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n))
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    columns = ["family", "x", "y", "member", "doc_id", "value"]
+    dealt = members.join(sizes, "family").withColumns({"x": own("across"), "member": F.lit(True)}).withColumn("y", each("down")).select(columns).union(
+        asking.join(sizes, "family").withColumns({"y": own("down"), "member": F.lit(False)}).withColumn("x", each("across")).select(columns)
     )
 
+    def linked(family: int, rows: list[tuple]) -> list[tuple]:
+        asked = sum(not member for member, _, _ in rows)
+        if not asked or len(rows) < 2:
+            return []
+        found = spanning_links(like([value for _, _, value in rows], asked), len(rows))
+        touched = {j for pair in found for j in pair}
+        return [(family, rows[i][1], rows[j][1]) for i, j in found] + [(family, rows[k][1], None) for k in range(asked, len(rows)) if k not in touched]
+
+    def table(found: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in range(3)], ["family", "a", "b"])
+
     def pairs(it):
-        group, ids, texts = None, [], []
+        place, rows = (0, 0, 0), []
         for batch in it:
             out = []
-            for *key, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                if key != group:
-                    out += linked(ids, texts)
-                    group, ids, texts = key, [], []
-                ids.append(doc_id)
-                texts.append(text)
+            for *here, member, doc_id, value in zip(*(c.to_pylist() for c in batch.columns)):
+                if here != place:
+                    out += linked(place[0], rows)
+                    place, rows = here, []
+                rows.append((member, doc_id, value))
             yield table(out)
-        yield table(linked(ids, texts))
+        yield table(linked(place[0], rows))
+
+    return dealt.repartition("family", "x", "y").sortWithinPartitions("family", "x", "y", "member").mapInArrow(pairs, "family long, a long, b long")
 
-    def linked(ids: list[int], texts: list[str]) -> list[tuple[int, int]]:
-        if len(ids) < 2:
-            return []
-        sets = [s for part in in_parts(texts) for s in shingle_sets(part, words)]
-        return [(ids[i], ids[j]) for i, j in links_among(sets, percent)]
 
-    def table(found: list[tuple[int, int]]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+def links_in_families(members: DataFrame, together: int, like: Callable[[list, int], Iterator[np.ndarray]], folder: str) -> DataFrame:
+    """Links `a`, `b` that connect all members of a family (`family`, `doc_id`, `value`) that are alike.
 
-    groups = ["family", "low", "high"]
-    return dealt.repartition(*groups).sortWithinPartitions(*groups).mapInArrow(pairs, "a long, b long")
+    All are first compared with the family's first member. In a group of copies that settles nearly all of
+    them; only the others are then compared with every member.
+    """
+    spark = members.sparkSession
+    first = members.groupBy("family").agg(F.min("doc_id").alias("doc_id"))
+    _meet(members.join(first, ["family", "doc_id"]), members, together, like).write.parquet(f"{folder}/first")
+    settled = spark.read.parquet(f"{folder}/first")
+    alone = settled.filter("b is null").select("family", F.col("a").alias("doc_id")).distinct()
+    others = members.join(alone, ["family", "doc_id"]).select("family", "doc_id", "value")
+    _meet(others, members, together, like).write.parquet(f"{folder}/others")
+    return settled.union(spark.read.parquet(f"{folder}/others")).filter("b is not null").select("a", "b")
 
 
 def group_near_copies(docs: DataFrame, words: int = 3, percent: int = 85) -> DataFrame:
@@ -148,15 +187,18 @@ def group_near_copies(docs: DataFrame, words: int = 3, percent: int = 85) -> Dat
     index = spark.read.parquet(f"{folder}/index")
     # Copies have one set and are compared once.
     sets = index.filter("doc_id is not null and set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_id"), F.first("keys").alias("keys")
+        F.min("doc_id").alias("first_id"), F.first("signature").alias("signature"), F.first("keys").alias("keys")
     )
-    keys = sets.select("first_id", F.explode("keys").alias("key"))
-    met = keys.groupBy("key").agg(F.min("first_id").alias("least"), F.count("*").alias("n")).filter("n > 1")
-    families = components(keys.join(met, "key").select(F.col("first_id").alias("a"), F.col("least").alias("b")))
-    # The families grow with the corpus, so they are never sent to every task; their side is hashed, so texts are not sorted.
-    family_of = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")).hint("shuffle_hash")
-    members = docs.select(F.col("doc_id").cast("long"), "text").join(family_of, "doc_id")
-    linked = components(compare_families(members, words, percent))
+    keys = sets.select("first_id", F.explode("keys").alias("family"))
+    shared = keys.groupBy("family").agg(F.count("*").alias("n")).filter("n > 1").select("family")
+    keys.join(shared, "family").write.parquet(f"{folder}/met")
+    met = spark.read.parquet(f"{folder}/met").join(sets.select("first_id", F.col("signature").alias("value")), "first_id")
+    near = links_in_families(met.select("family", F.col("first_id").alias("doc_id"), "value"), SIGNATURES, like_signatures, f"{folder}/signatures")
+    # The families grow with the corpus, so they are joined by a shuffle and never sent to every task unless small.
+    family_of = components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    members = docs.select(F.col("doc_id").cast("long"), F.col("text").alias("value")).join(family_of, "doc_id").select("family", "doc_id", "value")
+    same = functools.partial(like_texts, words=words, percent=percent)
+    linked = components(links_in_families(members, TEXTS, same, f"{folder}/texts"))
     firsts = sets.select("set_id", "first_id").join(linked.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         F.col("set_id"), F.coalesce("component", "first_id").alias("component")
     )

@@ -14,10 +14,15 @@ BEGIN, END = "<|im_start|>", "<|im_end|>\n"
 
 def _turns(conversations: DataFrame, name: str) -> DataFrame:
     turn = F.struct(
-        F.coalesce("turn", F.lit(2**31 - 1)).alias("turn"), F.coalesce("role", F.lit("user")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+        F.col("turn").isNull().alias("unnumbered"), "turn", F.coalesce("role", F.lit("user")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     )
-    ordered = F.array_sort(F.collect_set(turn))  # repeated rows count once
-    return conversations.groupBy("conv_id").agg(F.transform(ordered, lambda t: F.struct(t["role"], t["text"])).alias(name))
+
+    def once(ordered: Column) -> Column:
+        """Repeated rows count once; turns without a number may well say the same."""
+        return F.filter(ordered, lambda t, k: t["unnumbered"] | (k == 0) | ~F.get(ordered, k - 1).eqNullSafe(t))
+
+    turns = conversations.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("ordered"))
+    return turns.select("conv_id", F.transform(once(F.col("ordered")), lambda t: F.struct(t["role"], t["text"])).alias(name))
 
 
 def _heading(turn: Column) -> Column:

@@ -1,7 +1,8 @@
 """Quality rules for documents, with boilerplate found by how many documents of a host share a line.
 
-All of it is Spark expressions: words, lines and word windows are arrays inside each row, so only
-line hashes are shuffled, and texts only where the hosts' frequent lines are too many for every task.
+All of it is Spark expressions: words, lines and word windows are arrays inside each row. Lines are counted
+and looked up one by one, so a host of any size is spread over all tasks; a document gets its own frequent
+lines only.
 """
 
 from __future__ import annotations
@@ -79,17 +80,29 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.lower(_trimmed(line)))
 
 
-def frequent_lines(docs: DataFrame, most_documents: int) -> DataFrame:
-    """For each `host` that has any: the hashes of the `lines` that too many of its documents have.
+def _document() -> Column:
+    """Names a row by its id and text, so that rows which share an id are told apart."""
+    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash")).alias("doc")
+
+
+def frequent_lines(docs: DataFrame, most_documents: int, folder: str) -> DataFrame:
+    """For each `doc` that has any: the hashes of its `lines` that too many documents of its host have.
 
     Exact copies of a text count as one document, so they do not turn its own lines into boilerplate.
+    `origin` tells whether most of these lines stand in no document of the host with a smaller id.
     """
-    lines = F.filter(F.split("text", "\n"), lambda l: _trimmed(l) != "")
-    return (
-        docs.select(F.col("source").alias("host"), F.xxhash64("text").alias("text_hash"), F.explode(F.transform(lines, _line_hash)).alias("line"))
-        .groupBy("host", "line").agg(F.count_distinct("text_hash").alias("texts")).filter(F.col("texts") > most_documents)
-        .groupBy("host").agg(F.collect_list("line").alias("lines"))
-    )
+    spark = docs.sparkSession
+    hashes = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda l: _trimmed(l) != ""), _line_hash))
+    lines = docs.select(_document(), F.col("source").alias("host"), F.explode(hashes).alias("line"))
+    # Once written, the tables' sizes are known: small ones are sent to every task, so that texts need no shuffle.
+    lines.groupBy("host", "line").agg(F.count_distinct("doc.text_hash").alias("texts"), F.min("doc.doc_id").alias("first_id")).filter(
+        F.col("texts") > most_documents
+    ).write.parquet(f"{folder}/frequent")
+    frequent = spark.read.parquet(f"{folder}/frequent").withColumnsRenamed({"host": "of_host", "line": "frequent"})
+    lines.join(frequent, F.col("host").eqNullSafe(F.col("of_host")) & (F.col("line") == F.col("frequent"))).groupBy("doc").agg(
+        F.collect_set("line").alias("lines"), (2 * F.count_if(F.col("doc.doc_id") == F.col("first_id")) > F.count("*")).alias("origin")
+    ).write.parquet(f"{folder}/held")
+    return spark.read.parquet(f"{folder}/held")
 
 
 def without_lines(text: Column, hashes: Column) -> Column:
@@ -104,29 +117,33 @@ def without_lines(text: Column, hashes: Column) -> Column:
         ))
 
     whole = F.struct(text.alias("text"), F.lit(0.0).alias("share"))
-    found = F.array_intersect(F.transform(F.split(text, "\n"), _line_hash), hashes)
-    return F.when(hashes.isNull() | text.isNull(), whole).otherwise(_let(found, lambda f: F.when(F.size(f) == 0, whole).otherwise(cut(f))))
+    return F.when(hashes.isNull() | text.isNull(), whole).otherwise(cut(hashes))
 
 
 def judge(docs: DataFrame, most_documents: int = 30, most_boilerplate: float = 0.9) -> DataFrame:
     """Quality counts and verdict for every document, and its text without boilerplate.
 
-    `docs` needs `doc_id` (of any type, only handed on), `text` and `source` (the host); other columns are
-    ignored. Lines that more than `most_documents` documents of one host share are taken out of
-    `kept_text`, and documents that lose more than `most_boilerplate` of their characters are rejected, as
-    are those that fail the base rules (under 20 words, or over 30% of them in repeated windows; counted
-    in the text as given). Returns one row per input row. A null text has no words and fails; null hosts
-    form one host; repeated rows get the same verdict.
+    `docs` needs `doc_id`, `text` and `source` (the host); other columns are ignored. Lines that more than
+    `most_documents` documents of one host share are taken out of `kept_text`, and documents that lose more
+    than `most_boilerplate` of their characters are rejected, as are those that fail the base rules (under 20
+    words, or over 30% of them in repeated windows; counted in the text as given). Of documents that are alike
+    in nearly all lines, the first stays whole. Returns one row per input row. A null text has no words and
+    fails; null hosts form one host; repeated rows get the same verdict.
     """
-    spark = docs.sparkSession
-    folder = run_folder(spark, "quality")
-    # Once written, the table's size is known: a small one is sent to every task, and texts need no shuffle.
-    frequent_lines(docs, most_documents).write.parquet(f"{folder}/frequent")
-    frequent = spark.read.parquet(f"{folder}/frequent")
-    rows = docs.select("doc_id", "text", "source").join(frequent, F.col("source").eqNullSafe(F.col("host")), "left")
-    cut = rows.select("doc_id", "text", without_lines(F.col("text"), F.col("lines")).alias("cut"))
+    return judge_rows(docs, most_documents, most_boilerplate).select(
+        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "boilerplate", "kept_text"
+    )
+
+
+def judge_rows(docs: DataFrame, most_documents: int = 30, most_boilerplate: float = 0.9) -> DataFrame:
+    """As `judge`, with all columns but the text in `row`."""
+    held = frequent_lines(docs, most_documents, run_folder(docs.sparkSession, "quality"))
+    rows = docs.select(_document(), F.struct(*(c for c in docs.columns if c != "text")).alias("row"), "text").join(held, "doc", "left")
+    whole = F.struct(F.col("text"), F.lit(0.0).alias("share"))
+    cut = rows.select("row", "text", "origin", without_lines(F.col("text"), F.col("lines")).alias("cut"))
+    cut = cut.select("row", "text", F.when(F.col("origin") & (F.col("cut.share") > most_boilerplate), whole).otherwise(F.col("cut")).alias("cut"))
     return base_rules(cut).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.col("cut.share") <= most_boilerplate)).alias("kept"),
         F.col("cut.share").alias("boilerplate"), F.col("cut.text").alias("kept_text"),
     )

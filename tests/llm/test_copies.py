@@ -67,7 +67,8 @@ def test_repeats(docs, rows, monkeypatch):
 
 
 def test_near_copies(docs, rows, monkeypatch):
-    monkeypatch.setattr(near_copies, "BLOCK", 7)  # families span several blocks
+    monkeypatch.setattr(near_copies, "TEXTS", 7)  # families span several blocks
+    monkeypatch.setattr(near_copies, "SIGNATURES", 5)
     sets = {}
     for doc_id, text, *_ in rows:
         words = _WORD.findall((text or "").lower())
@@ -152,7 +153,16 @@ def test_boilerplate_of_many_lines_is_found(spark):
     # Exact copies are one document: their lines are no boilerplate.
     page = "\n".join(f"line {j} of a page" for j in range(20))
     docs = spark.createDataFrame(rows + [(100 + k, page, "a") for k in range(40)], "doc_id long, text string, source string")
-    assert {r.doc_id for r in quality.judge(docs).filter("not kept").collect()} == set(range(40))
+    # All are alike but for one line, so the first of them stays.
+    assert {r.doc_id for r in quality.judge(docs).filter("not kept").collect()} == set(range(1, 40))
+
+
+def test_one_of_many_near_copies_on_a_host_stays_whole(spark):
+    """Made-up texts of 20 lines, each with another line changed."""
+    line = lambda k, j: " ".join(f"line{j}word{i}" for i in range(12)) + (" changed" * 3 if j == k % 20 else "") + (f" {k}" if j == k % 20 else "")
+    rows = [(k, "\n".join(line(k, j) for j in range(20)), "a") for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("n_chars", F.char_length("text"))
+    assert [(r.doc_id, r.text) for r in corpus_pipeline.keep_good_documents(spark, docs, "").collect()] == [rows[0][:2]]
 
 
 def test_boilerplate_lines_are_taken_out(spark):
@@ -186,3 +196,22 @@ def test_odd_and_empty_tables(spark, odd, docs):
         assert operator(table).count() == table.count()
         assert operator(none).count() == 0
         assert operator(twice).count() == twice.count()
+
+
+def test_shared_template_is_no_family(spark):
+    """Made-up pages that share 30% of their words are never compared as texts."""
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(6))
+    template = " ".join(word() for _ in range(60))
+    pages = [(k, template + " " + " ".join(word() for _ in range(140))) for k in range(1500)]
+    index = near_copies.index_documents(spark.createDataFrame(pages, "doc_id long, text string"), 3).collect()
+    likes = near_copies.like_signatures([r.signature for r in index], len(index))
+    assert sum(len(found) - 1 for found in likes) < 20
+
+
+def test_chain_of_copies(spark):
+    """Each made-up text is like the next one only; all are one group."""
+    words = [f"w{k}" for k in range(400)]
+    chain = [(k, " ".join(words[10 * k : 10 * k + 200])) for k in range(20)]
+    found = near_copies.group_near_copies(spark.createDataFrame(chain, "doc_id long, text string"))
+    assert {r.component_id for r in found.collect()} == {0}

@@ -19,7 +19,7 @@ def test_held_out_languages(spark, data_dir):
 
 
 def test_texts_without_letters_and_tables_without_labels(spark):
-    docs = spark.createDataFrame([(1, None, "en"), (2, "12 ?!", "en"), (3, "the cat", None), (None, "", None)], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([(1, None, "en"), (2, "12 ?!", "en"), (4, "12 ½ 3 ⅔", "en"), (3, "the cat", None), (None, "", None)], "doc_id long, text string, lang string")
     for table in (docs, docs.filter("lang is null"), docs.limit(0)):
         rows = languages.identify(table).collect()
         assert len(rows) == table.count()
@@ -145,6 +145,19 @@ def test_original_notices(spark):
     assert found == {name: [name] for name in NOTICES} | {"none": []}
 
 
+def test_notices_with_names_and_other_words(spark):
+    texts = {
+        "BSD-3-Clause": NOTICES["BSD-3-Clause"].replace("the Example Project nor", "Example Inc. nor"),
+        "MIT": "// SPDX-License-Identifier: MIT\nint main() {}",
+        "Apache-2.0": "# SPDX-License-Identifier: Apache-2.0",
+        "MIT ": "This source code is licensed under the MIT license found in the LICENSE file in the root directory.",
+        "CC-BY-4.0": "Except where otherwise noted, this work is licensed under a Creative Commons Attribution 4.0 International License.",
+    }
+    docs = spark.createDataFrame([*texts.items(), ("none", "This is not licensed under the MIT license at all.")], "doc_id string, text string")
+    found = {r.doc_id: r.licences for r in licences.scan_licences(docs).collect()}
+    assert found == {name: [name.strip()] for name in texts} | {"none": []}
+
+
 @pytest.fixture
 def chats(spark):
     # Chat turns made up for this test.
@@ -161,3 +174,11 @@ def test_preference_examples(chats):
     assert [tuple(p) for p in rows[1].rejected] == [("<|im_start|>assistant\n", False), ("go away<|im_end|>\n", True)]
     assert [p.trained for p in rows[1].chosen] == [False, True, False, False]
     assert (rows[2].shared_turns, rows[2].chosen, rows[2].rejected) == (1, [], [])
+
+
+def test_equal_turns_without_a_number_all_count(spark):
+    # Chat turns made up for this test.
+    turns = [(1, None, "user", "yes"), (1, None, "assistant", "ok"), (1, None, "user", "yes"), (1, 3, "user", "end"), (1, 3, "user", "end")]
+    chat = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    row = preferences.preference_examples(chat, chat.filter("role = 'user'")).first()
+    assert [p.text for p in row.chosen if not p.text.startswith("<")] == ["ok<|im_end|>\n", "yes<|im_end|>\n", "yes<|im_end|>\n"]
