@@ -1,38 +1,44 @@
-"""Incremental Silver and Gold: upsert new Bronze batches without rebuilding untouched keys.
-
-Silver's merge state keeps, per family and business key, the winning Bronze
-record with its raw epoch values (versions are never compared on Silver's
-text form). It is cut by family, quote year and a hash bucket of the key, so a
-batch of recent quotes leaves the files of other years alone.
-
-A merge writes the parts it touches as a new version beside the old ones and
-then appends one small file to the state's log, which says for each part which
-version counts. Readers go through the log: they see all of a merge or nothing
-of it, and a merge that stops at any point loses nothing and can be repeated.
-Applying a batch twice changes nothing, and an older version arriving later
-never displaces a newer one. One writer at a time may merge into a state.
-Versions that no longer count stay until the operator retires them.
+"""Incremental Silver: upsert new Bronze batches without rebuilding untouched keys.
+
+Silver's merge state keeps, per family and business key, the winning Bronze record with its raw epoch
+values (versions are never compared on Silver's text form). It is cut by family, quote year and a hash
+bucket of the key. A year's buckets are doubled when they hold too many rows, so a bucket stays one
+task's work at any volume.
+
+A merge reads the buckets that its batch touches, writes them as a new version beside the old ones, and
+then adds one small file to the state's log: the list of all buckets that count, each with its version.
+Readers take the last list and open the folders on it, however many merges came before. They see all of a
+merge or nothing of it, and a merge that stops at any point loses nothing and can be repeated. Applying a
+batch twice changes nothing, and an older version arriving later never displaces a newer one. One writer
+at a time may merge into a state. Folders on no current list stay until the operator retires them.
 """
 
 from __future__ import annotations
 
+import math
+import re
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bondlake.operators import gold as gold_ops
-from bondlake.operators.refine import decode_silver_columns, drop_invalid, latest_per_key, silver_columns, with_family
+from bondlake.operators.refine import decode_silver_columns, drop_invalid, latest_per_key, silver_columns, version_order, with_family
 from bondlake.schemas import BUSINESS_KEY, RECORD_COLUMNS
 
-DEFAULT_BUCKETS = 2
+#: Rows that a bucket holds before its year's buckets are doubled.
+BUCKET_ROWS = 2_000_000
+#: A year has 2^12 buckets at most.
+MOST_DEPTH = 12
 PART = ["family", "period", "bucket"]
 STATE_COLUMNS = PART + RECORD_COLUMNS
-STATE_SCHEMA = (
-    "family string, period int, bucket int, CompraManha double, VendaManha double, PUCompraManha double, "
-    "PUVendaManha double, PUBaseManha double, Data_Vencimento bigint, Data_Base bigint, Tipo string, dt_update bigint"
+RECORD_SCHEMA = (
+    "CompraManha double, VendaManha double, PUCompraManha double, PUVendaManha double, PUBaseManha double, "
+    "Data_Vencimento bigint, Data_Base bigint, Tipo string, dt_update bigint"
 )
-LOG_SCHEMA = "family string, period int, bucket int, version string, merge bigint"
+STATE_SCHEMA = f"family string, period int, bucket int, {RECORD_SCHEMA}"
+#: `changed` marks the rows that their version brought in, `replaced` holds what stood there before.
+VERSION_SCHEMA = f"{STATE_SCHEMA}, changed boolean, replaced struct<{RECORD_SCHEMA.replace(' ', ':').replace(',:', ',')}>"
+LOG_SCHEMA = "family string, period int, depth int, bucket int, n_rows bigint, version string, merge bigint"
 
 
 def quote_year() -> Column:
@@ -41,102 +47,122 @@ def quote_year() -> Column:
     return F.coalesce(F.year(day), F.lit(0))
 
 
-def key_bucket(buckets: int) -> Column:
-    """Hash bucket of the business key (null parts hash consistently)."""
-    return F.pmod(F.xxhash64(*BUSINESS_KEY), F.lit(buckets)).cast("int")
+def key_slot() -> Column:
+    """One of 2^MOST_DEPTH slots by the hash of the business key (null parts hash consistently)."""
+    return F.pmod(F.xxhash64(*BUSINESS_KEY), F.lit(1 << MOST_DEPTH)).cast("int")
 
 
-def newest_in_buckets(rows: DataFrame, files_per_bucket: int = 1) -> DataFrame:
-    """Top-1 per key, then clustered so each bucket folder is written by `files_per_bucket` tasks.
+def winners(bronze: DataFrame) -> DataFrame:
+    """Valid Bronze rows reduced to the newest per family and key, with their period and slot."""
+    rows = with_family(bronze.select("topic", *RECORD_COLUMNS)).transform(drop_invalid)
+    return latest_per_key(rows).select("family", quote_year().alias("period"), key_slot().alias("slot"), *RECORD_COLUMNS)
 
-    The top-1 window partitions by (part, key), so Catalyst keeps
-    its partial top-1 before the shuffle and a key holding many versions
-    reaches the reducer pre-reduced. Only the winners, one row per key, are
-    then clustered by bucket (spread over `files_per_bucket` key-hash slices)
-    for writing, so a bucket's files stay a bounded size at any volume when
-    buckets and slices are sized to it.
-    """
-    winners_only = latest_per_key(rows, partition_by=PART).select(*STATE_COLUMNS)
-    slice_ = F.pmod(F.xxhash64(*BUSINESS_KEY, F.lit("slice")), F.lit(files_per_bucket))
-    return winners_only.repartition(*PART, slice_).select(*STATE_COLUMNS)
 
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """The buckets that count, each with the version and merge that wrote it."""
+    return spark.read.schema(LOG_SCHEMA).parquet(f"{path}/log/turn={_last_turn(spark, path)}")
 
-def winners(bronze: DataFrame, buckets: int) -> DataFrame:
-    """Valid Bronze rows reduced to the newest per family and key, with their bucket."""
-    rows = with_family(bronze.select("topic", *RECORD_COLUMNS)).transform(drop_invalid)
-    return newest_in_buckets(rows.withColumns({"period": quote_year(), "bucket": key_bucket(buckets)}))
 
+def _last_turn(spark: SparkSession, path: str) -> int:
+    files = spark.read.schema(LOG_SCHEMA).parquet(f"{path}/log").inputFiles()
+    return max(int(re.search(r"/turn=(\d+)/", f)[1]) for f in files)
 
-def write_version(df: DataFrame, path: str) -> str:
-    """Write parts of the state as a new version, which does not count yet."""
-    version = uuid.uuid4().hex
-    df.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version", *PART).parquet(f"{path}/data")
-    return version
 
+def _folder(path: str, part) -> str:
+    return f"{path}/data/version={part['version']}/family={part['family']}/period={part['period']}/bucket={part['bucket']}"
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(LOG_SCHEMA).parquet(f"{path}/log")
+
+def _read_parts(spark: SparkSession, path: str, parts: list) -> DataFrame:
+    if not parts:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    rows = spark.read.schema(VERSION_SCHEMA).option("basePath", f"{path}/data").parquet(*(_folder(path, p) for p in parts))
+    return rows.select(*STATE_COLUMNS)
+
+
+def read_state(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that count."""
+    return _read_parts(spark, path, read_log(spark, path).collect())
 
 
-def commit_version(parts: DataFrame, path: str, version: str, merge: int) -> None:
-    """Let a version count for the given parts, by one file."""
-    parts.select(*PART, F.lit(version).alias("version"), F.lit(merge).cast("long").alias("merge")).coalesce(1).write.mode(
-        "append"
-    ).parquet(f"{path}/log")
+def commit_version(parts: DataFrame, path: str, turn: int) -> None:
+    """Make a list of buckets the current one, by one file."""
+    parts.coalesce(1).write.mode("append").parquet(f"{path}/log/turn={turn}")
 
 
-def build_state(bronze: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def empty_state(spark: SparkSession, path: str) -> None:
+    """Create an empty merge state."""
+    commit_version(spark.createDataFrame([], LOG_SCHEMA), path, 0)
+
+
+def build_state(bronze: DataFrame, path: str, bucket_rows: int = BUCKET_ROWS) -> None:
     """Create the merge state from a full Bronze batch."""
-    spark = bronze.sparkSession
-    empty_state(spark, path)
-    version = write_version(winners(bronze, buckets), path)
-    written = spark.read.schema(f"{STATE_SCHEMA}, version string").parquet(f"{path}/data").filter(F.col("version") == version)
-    commit_version(written.select(*PART).distinct(), path, version, 1)
+    empty_state(bronze.sparkSession, path)
+    merge_batch(bronze.sparkSession, path, bronze, f"{path}/first_batch", bucket_rows)
 
 
-def read_state(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that count: each part in the version of its latest merge."""
-    latest = read_log(spark, path).groupBy(*PART).agg(F.max_by("version", "merge").alias("version"))
-    data = spark.read.schema(f"{STATE_SCHEMA}, version string").parquet(f"{path}/data")
-    return data.join(latest, [*PART, "version"], "left_semi").select(*STATE_COLUMNS)
+def write_version(rows: DataFrame, path: str) -> str:
+    """Write buckets of the state as a new version, which does not count yet."""
+    version = uuid.uuid4().hex
+    rows.repartition(*PART).withColumn("version", F.lit(version)).write.mode("append").partitionBy("version", *PART).parquet(f"{path}/data")
+    return version
 
 
-def empty_state(spark: SparkSession, path: str) -> None:
-    """Create an empty merge state, for a stream whose first micro-batch starts from nothing."""
-    write_version(spark.createDataFrame([], STATE_SCHEMA), path)
-    spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(f"{path}/log")
+def _depths(held: list, counts: list, bucket_rows: int) -> dict[tuple[str, int], int]:
+    """For each family and year of the batch, how often its buckets are doubled once it is merged."""
+    rows, depths = {}, {}
+    for part in held:
+        year = part["family"], part["period"]
+        rows[year] = rows.get(year, 0) + part["n_rows"]
+        depths[year] = part["depth"]
+    for c in counts:
+        rows[c["family"], c["period"]] = rows.get((c["family"], c["period"]), 0) + c["count"]
+    wanted = lambda year: min(MOST_DEPTH, math.ceil(math.log2(max(1, rows[year] / bucket_rows))))
+    return {year: max(depths.get(year, 0), wanted(year)) for year in {(c["family"], c["period"]) for c in counts}}
 
 
-def merge_batch(spark: SparkSession, state_path: str, batch: DataFrame, staging_path: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Upsert a Bronze batch into the state; returns the batch's valid winners (the touched keys).
+def merge_batch(spark: SparkSession, state_path: str, batch: DataFrame, staging_path: str, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Upsert a Bronze batch into the state.
 
-    The batch is refined once, into `staging_path`. Only the parts that it touches are read and
-    written again.
+    The batch is refined once, into `staging_path`. Returns the rows that changed (`family`, the record's
+    columns) with the record that each `replaced`, null for a new key.
     """
-    winners(batch, buckets).write.mode("overwrite").parquet(staging_path)
-    incoming = spark.read.schema(STATE_SCHEMA).parquet(staging_path)
-    touched = incoming.select(*PART).distinct()
-    current = read_state(spark, state_path).join(touched, PART, "left_semi")
-    merges = read_log(spark, state_path).agg(F.coalesce(F.max("merge"), F.lit(0))).first()[0]
-    version = write_version(newest_in_buckets(current.unionByName(incoming)), state_path)
-    commit_version(touched, state_path, version, merges + 1)
-    return incoming
+    winners(batch).write.mode("overwrite").parquet(staging_path)
+    incoming = spark.read.schema(f"family string, period int, slot int, {RECORD_SCHEMA}").parquet(staging_path)
+    nothing = spark.createDataFrame([], VERSION_SCHEMA).select("family", *RECORD_COLUMNS, "replaced")
+    counts = incoming.groupBy("family", "period", "slot").count().collect()  # bounded: 2^MOST_DEPTH for each year
+    if not counts:
+        return nothing
+    turn = _last_turn(spark, state_path) + 1
+    held = spark.read.schema(LOG_SCHEMA).parquet(f"{state_path}/log/turn={turn - 1}").collect()
+    depths = _depths(held, counts, bucket_rows)
+    hit = {(c["family"], c["period"], c["slot"] % (1 << depths[c["family"], c["period"]])) for c in counts}
+
+    def touched(part) -> bool:
+        depth = depths.get((part["family"], part["period"]))
+        return depth is not None and (depth != part["depth"] or (part["family"], part["period"], part["bucket"]) in hit)
+
+    old = [p for p in held if touched(p)]
+    buckets = spark.createDataFrame([(*year, depth) for year, depth in depths.items()], "family string, period int, depth int")
+    current = _read_parts(spark, state_path, old).withColumns({"slot": key_slot(), "changed": F.lit(False)}).drop("bucket")
+    # Both sides have one row per key, so the second row of a key is what the first one replaces.
+    newest_first = Window.partitionBy("family", *BUSINESS_KEY).orderBy(*version_order(), "changed")
+    merged = (
+        current.unionByName(incoming.withColumn("changed", F.lit(True)))
+        .withColumns({"rank": F.row_number().over(newest_first), "next": F.lead(F.struct(*RECORD_COLUMNS)).over(newest_first)})
+        .filter("rank = 1")
+        .join(buckets, ["family", "period"])
+        .withColumns({"bucket": F.expr("slot % shiftleft(1, depth)"), "replaced": F.when(F.col("changed"), F.col("next"))})
+    )
+    version = write_version(merged.select(*STATE_COLUMNS, "changed", "replaced"), state_path)
+    written = spark.read.schema(f"{VERSION_SCHEMA}, version string").option("basePath", f"{state_path}/data").parquet(f"{state_path}/data/version={version}")
+    new = written.groupBy(*PART).agg(F.count("*").alias("n_rows")).join(buckets, ["family", "period"]).select(
+        "family", "period", "depth", "bucket", "n_rows", F.lit(version).alias("version"), F.lit(turn).cast("long").alias("merge")
+    )
+    kept = spark.createDataFrame([tuple(p) for p in held if not touched(p)], LOG_SCHEMA)
+    commit_version(kept.unionByName(new), state_path, turn)
+    return written.filter("changed").select("family", *RECORD_COLUMNS, "replaced")
 
 
 def silver_view(state: DataFrame) -> DataFrame:
     """Public Silver rows from the merge state."""
     return decode_silver_columns(state).select(*silver_columns())
-
-
-def refresh_gold(old_gold: DataFrame, merged_silver: DataFrame, touched: DataFrame) -> DataFrame:
-    """Gold with only the touched (family, Tipo) groups recomputed from the merged Silver.
-
-    Groups match null-safely, so the null-name group is refreshed like any other.
-    """
-    groups = touched.select("family", "Tipo").distinct()
-    cond_silver = (merged_silver["family"] == groups["family"]) & merged_silver["Tipo"].eqNullSafe(groups["Tipo"])
-    affected = merged_silver.join(groups, cond_silver, "left_semi")
-    recomputed = gold_ops.summarize(affected)
-    cond_gold = (old_gold["family"] == groups["family"]) & old_gold["Tipo"].eqNullSafe(groups["Tipo"])
-    kept = old_gold.join(groups, cond_gold, "left_anti")
-    return kept.unionByName(recomputed)

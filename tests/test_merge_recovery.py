@@ -40,3 +40,20 @@ def test_interrupted_merge(spark, small, monkeypatch, step):
     assert state_rows(spark, f"{folder}/state") == state_rows(spark, f"{folder}/whole")
     log = merge.read_log(spark, f"{folder}/state")
     assert log.filter("merge > 1").agg(F.min("period")).first()[0] >= 2025
+
+
+def test_buckets_double_and_merges_open_current_folders_only(spark, small):
+    bronze = refine_jobs.bronze(spark, small)
+    folder = run_folder(spark, "merge_buckets")
+    part = F.pmod(F.xxhash64("record_offset"), F.lit(4))
+    merge.empty_state(spark, f"{folder}/state")
+    for k in range(4):
+        merge.merge_batch(spark, f"{folder}/state", bronze.filter(part == k), f"{folder}/batch{k}", bucket_rows=20)
+        log = merge.read_log(spark, f"{folder}/state").collect()
+        opened = merge.read_state(spark, f"{folder}/state").inputFiles()
+        assert len(opened) == len(log)
+    assert max(r.depth for r in log) > 0
+    merge.build_state(bronze, f"{folder}/whole")
+    assert state_rows(spark, f"{folder}/state") == state_rows(spark, f"{folder}/whole")
+    # A batch that is known already changes nothing.
+    assert merge.merge_batch(spark, f"{folder}/state", bronze.filter(part == 0), f"{folder}/again", bucket_rows=20).count() == 0

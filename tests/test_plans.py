@@ -43,7 +43,7 @@ def test_offset_gaps_avoid_partition_wide_windows(spark, small):
 def test_merge_reduces_per_key_before_clustering(spark, small):
     from bondlake.operators import merge
 
-    plan = plan_text(merge.winners(refine_jobs.bronze(spark, small), 8))
+    plan = plan_text(merge.winners(refine_jobs.bronze(spark, small)))
     assert plan.count("WindowGroupLimit") >= 2
 
 
