@@ -192,3 +192,30 @@ def redeliveries(messages: DataFrame) -> DataFrame:
     variants = repeated.groupBy(*MESSAGE_KEY, "msg_ts", "msg_key", "msg_value").agg(F.count(F.lit(1)).alias("n"))
     agreement = variants.groupBy(*MESSAGE_KEY).agg((F.count(F.lit(1)) == 1).alias("same_value"))
     return counts.join(agreement, MESSAGE_KEY).select(*MESSAGE_KEY, "copies", "same_value")
+
+
+#: Offsets whose runs one task looks for.
+OFFSETS_TOGETHER = 1_000_000
+
+
+def offset_ranges(messages: DataFrame) -> DataFrame:
+    """Runs of consecutive offsets: `topic`, `kafka_partition`, `low` and `high`."""
+    offset = F.col("msg_offset")
+    single = messages.select("topic", "kafka_partition", offset.alias("low"), offset.alias("high"), F.floor(offset / OFFSETS_TOGETHER).alias("part")).distinct()
+    return joined_ranges(joined_ranges(single, "part"))
+
+
+def joined_ranges(ranges: DataFrame, *within: str) -> DataFrame:
+    """Ranges that overlap or follow each other, as one; with `within`, only where these columns are equal."""
+    partition = ["topic", "kafka_partition", *within]
+    in_order = Window.partitionBy(*partition).orderBy("low", "high")
+    before = F.max("high").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(F.col("low") <= before + 1, 0).otherwise(1)
+    numbered = ranges.withColumn("starts", starts).withColumn("run", F.sum("starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*partition, "run").agg(F.min("low").alias("low"), F.max("high").alias("high")).select("topic", "kafka_partition", "low", "high")
+
+
+def outside_ranges(messages: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Messages whose offset is in none of the ranges."""
+    same = (messages["topic"] == ranges["topic"]) & (messages["kafka_partition"] == ranges["kafka_partition"])
+    return messages.join(ranges, same & messages["msg_offset"].between(ranges["low"], ranges["high"]), "left_anti")

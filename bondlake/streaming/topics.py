@@ -2,12 +2,12 @@
 
 The input is a streaming DataFrame shaped like the topics' log: topic,
 kafka_partition, msg_offset, msg_ts, msg_key, msg_value (a Kafka source
-renamed, or a folder of exported messages). Landing first drops repeated
-deliveries with Spark's stateful `dropDuplicates` on (topic, partition,
-offset), whose state is checkpointed. Both jobs write each micro-batch with
-`foreachBatch` into folders named by the batch id. A batch replayed after a
+renamed, or a folder of exported messages). Both jobs write each micro-batch
+with `foreachBatch` into folders named by the batch id. A batch replayed after a
 failure overwrites its own folder, so a stop and restart neither loses nor
-repeats a message.
+repeats a message. Landing drops repeated deliveries: with each batch it saves
+which offsets have landed so far, as ranges per topic partition, so what it has
+to remember stays small however long it runs.
 """
 
 from __future__ import annotations
@@ -20,10 +20,23 @@ from bondlake.operators import merge, topics
 from bondlake.schemas import RECORD_COLUMNS
 
 LANDED_COLUMNS = ["kafka_partition", "msg_offset", "msg_ts", "msg_value"]
+#: Landed offsets are kept here, under the Bronze root; Spark's readers pass over such names.
+RANGES = "_landed"
+RANGE_SCHEMA = "topic string, kafka_partition int, low bigint, high bigint"
 # Broker times are written with microseconds and an explicit offset, so they read back exactly.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+def new_messages(batch: DataFrame, batch_id: int, bronze_root: str) -> DataFrame:
+    """The batch's messages that no earlier batch landed, once each; saves the ranges landed with this batch."""
+    spark = batch.sparkSession
+    landed = spark.createDataFrame([], RANGE_SCHEMA)
+    if batch_id:
+        landed = spark.read.schema(RANGE_SCHEMA).parquet(f"{bronze_root}/{RANGES}/batch={batch_id - 1}")
+    topics.joined_ranges(landed.unionByName(topics.offset_ranges(batch))).coalesce(1).write.mode("overwrite").parquet(f"{bronze_root}/{RANGES}/batch={batch_id}")
+    return topics.outside_ranges(topics.distinct_messages(batch), landed)
+
+
 def land_batch(batch: DataFrame, batch_id: int, bronze_root: str, quarantine_root: str, max_records: int) -> None:
     """Land one micro-batch: JSON objects per topic folder, malformed values quarantined, nulls skipped.
 
@@ -31,7 +44,7 @@ def land_batch(batch: DataFrame, batch_id: int, bronze_root: str, quarantine_roo
     record keeps its topic, partition, offset and broker time beside the
     unchanged value.
     """
-    classified = topics.with_variant(batch).cache()
+    classified = topics.with_variant(new_messages(batch, batch_id, bronze_root)).cache()
     try:
         good = classified.filter(F.col("is_object")).select("topic", *LANDED_COLUMNS)
         present = [r[0] for r in good.select("topic").distinct().collect()]
@@ -62,9 +75,10 @@ def land_messages(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start landing a message stream unchanged as Bronze JSON per topic."""
+    # The root can be read before the first message has come.
+    stream.sparkSession.createDataFrame([], "msg_value string").write.mode("append").json(bronze_root)
     writer = (
-        stream.dropDuplicates(topics.MESSAGE_KEY)
-        .writeStream.foreachBatch(lambda df, bid: land_batch(df, bid, bronze_root, quarantine_root, max_records))
+        stream.writeStream.foreachBatch(lambda df, bid: land_batch(df, bid, bronze_root, quarantine_root, max_records))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -90,7 +104,7 @@ def read_landed_records(spark: SparkSession, bronze_root: str) -> DataFrame:
 
 
 def upsert_batch(
-    batch: DataFrame, batch_id: int, state_path: str, staging_root: str, quarantine_root: str, buckets: int
+    batch: DataFrame, batch_id: int, state_path: str, staging_root: str, quarantine_root: str, bucket_rows: int
 ) -> None:
     """Merge one micro-batch's accepted records into the Silver state; quarantine refused ones."""
     spark = batch.sparkSession
@@ -98,7 +112,7 @@ def upsert_batch(
     try:
         topics.quarantined(classified).write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
         records = topics.accepted_records(classified).select("topic", *RECORD_COLUMNS)
-        merge.merge_batch(spark, state_path, records, f"{staging_root}/batch={batch_id}", buckets)
+        merge.merge_batch(spark, state_path, records, f"{staging_root}/batch={batch_id}", bucket_rows)
     finally:
         classified.unpersist()
 
@@ -109,7 +123,7 @@ def upsert_silver(
     staging_root: str,
     quarantine_root: str,
     checkpoint: str,
-    buckets: int = merge.DEFAULT_BUCKETS,
+    bucket_rows: int = merge.BUCKET_ROWS,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start keeping Silver's merge state up to date from a message stream.
@@ -119,7 +133,7 @@ def upsert_silver(
     """
     writer = (
         stream.writeStream.foreachBatch(
-            lambda df, bid: upsert_batch(df, bid, state_path, staging_root, quarantine_root, buckets)
+            lambda df, bid: upsert_batch(df, bid, state_path, staging_root, quarantine_root, bucket_rows)
         )
         .option("checkpointLocation", checkpoint)
     )

@@ -189,7 +189,6 @@ def test_capture_restart_and_crash_before_mark(spark, root):
     # repeats that poll with its planned bound, although it would now pick a different one.
     low = capture.saved_mark(spark, f"{parts}/marks", table)
     odd_high = low + span / 3
-    capture.plan_poll(spark, f"{parts}/marks", table, low, odd_high)
     capture.poll_once(source(), table, low, odd_high, f"{parts}/bronze", 100_000)
     capture.capture_table(spark, source, table, f"{parts}/marks", f"{parts}/bronze", span=span)
     got = capture.read_bronze(spark, f"{parts}/bronze", [table])
