@@ -335,7 +335,8 @@ def write_csv_lines(df: DataFrame, path: str, partition_by: str | None = None) -
 def read_csv_lines(spark: SparkSession, path: str, partition_by: str | None = None) -> DataFrame:
     """Read written export files back as (partition, line) text, header excluded."""
     df = (
-        spark.read.option("header", "true")
+        spark.read.schema(f"`{CSV_HEADER_LINE}` string" + (f", {partition_by} string" if partition_by else ""))
+        .option("header", "true")
         .option("encoding", "ISO-8859-1")
         .option("lineSep", "\r\n")
         .option("sep", "\u0001")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bondlake.functions.dates import MS_PER_DAY, ntz_literal, ntz_to_epoch_ms
-from bondlake.operators import topics
+from bondlake.operators import schema_store, topics
 from bondlake.schemas import DERIVED_STAMP_BASE_MS, PRICE_COLUMNS, RECORD_COLUMNS, topic_of_table
 from bondlake.session import run_folder
 from bondlake.sources import bronze_json, jdbc
@@ -70,6 +70,13 @@ def schema_evolution_job(spark: SparkSession, root: str) -> DataFrame:
     return topics.accepted_records(classified)
 
 
+def topic_schema_store_job(spark: SparkSession, root: str, cut: str = "2024-01-01T00:00:00Z") -> DataFrame:
+    """Two runs over the topics, before and from `cut` on, that keep each topic's schema between them."""
+    state, msgs = run_folder(spark, "topic_schema_store"), messages(spark, root)
+    early = F.col("msg_ts") < F.lit(cut).cast("timestamp")
+    return schema_store.take_run(msgs.filter(early), state, 1).unionByName(schema_store.take_run(msgs.filter(~early), state, 2))
+
+
 # --- records on topics -----------------------------------------------------------------------------
 
 
@@ -124,7 +131,6 @@ def incremental_capture_job(
     state = state or run_folder(spark, "incremental_capture")
     out = f"{state}/polls/{uuid.uuid4().hex}"
     rows = source_rows(spark, root).select("source_table", *RECORD_COLUMNS)
-    capture.open_marks(spark, f"{state}/marks")
     stored = latest_marks(read_table(spark, root, "capture_marks"))
     newest = rows.groupBy("source_table").agg(F.max("dt_update").alias("high"))
     rows.limit(0).write.parquet(out)
