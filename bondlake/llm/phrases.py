@@ -76,21 +76,25 @@ def find_phrases(docs: DataFrame, phrases: DataFrame, slack: int = 3) -> DataFra
     postings = written(tokens.join(numbered, "word").select("doc", "at", "term"), "postings")
     probes = written(_probes(placed.join(numbered, "word").drop("word"), postings), "probes")
 
-    rarest = postings.join(probes.select("phrase_id", "term", "shift", "second", "second_shift"), "term")
+    def lists_of(column: str) -> DataFrame:
+        """The postings of the terms in a column of `probes`: few terms, sent to every task."""
+        return postings.join(written(probes.select(F.col(column).alias("term")).distinct(), f"{column}_lists"), "term", "left_semi")
+
+    rarest = lists_of("term").join(probes.select("phrase_id", "term", "shift", "second", "second_shift"), "term")
     begun = rarest.select("doc", "phrase_id", (F.col("at") - F.col("shift")).alias("start"), "second", "second_shift")
     shifts = F.sequence(F.lit(-slack), F.lit(slack))
     wanted = begun.filter("second is not null").withColumn("off", F.explode(shifts)).select(
         "doc", "phrase_id", "start", F.col("second").alias("term"), (F.col("start") + F.col("second_shift") + F.col("off")).alias("at")
     )
-    seconds = postings.join(probes.select(F.col("second").alias("term")).distinct(), "term", "left_semi")
-    met = wanted.join(seconds, ["doc", "at", "term"]).select("doc", "phrase_id", "start")
+    met = wanted.join(lists_of("second"), ["doc", "at", "term"]).select("doc", "phrase_id", "start")
     met = written(met.union(begun.filter("second is null").select("doc", "phrase_id", "start")).distinct(), "met")
 
     around = F.sequence(-F.lit(slack), F.col("length") + slack - 1)
     looked_at = met.join(probes.select("phrase_id", "length", "terms"), "phrase_id").withColumn("place", F.explode(around)).select(
         "*", (F.col("start") + F.col("place")).alias("at")
     )
-    near = postings.join(met.select("doc").distinct(), "doc", "left_semi").withColumnRenamed("term", "found")
+    # The documents with a place to check grow with the corpus, so they are joined by a shuffle at every size.
+    near = postings.join(met.select("doc").distinct().hint("merge"), "doc", "left_semi").withColumnRenamed("term", "found")
     in_place = F.when((F.col("place") >= 0) & (F.col("place") < F.col("length")), F.get("terms", F.greatest("place", F.lit(0))) == F.col("found"))
     # Rows that repeat a document have the same postings, so places are counted once.
     return (
