@@ -60,7 +60,7 @@ def index_documents(docs: DataFrame, words: int) -> DataFrame:
     def batches(it):
         for batch in it:
             sizes, digests, signatures = [], [], []
-            for part in in_parts(batch.column("text").to_pylist()):
+            for part in in_parts(t.as_py() for t in batch.column("text")):
                 for found in shingle_sets(part, words):
                     sizes.append(len(found))
                     digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)

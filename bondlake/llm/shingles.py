@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -18,7 +18,7 @@ _LOWER[0x41:0x5B] += 0x20
 _BYTES = mixed(_LOWER + np.uint64(1))
 
 
-def in_parts(texts: list[str | None], most: int = CHARS_AT_ONCE) -> Iterator[list[str | None]]:
+def in_parts(texts: Iterable[str | None], most: int = CHARS_AT_ONCE) -> Iterator[list[str | None]]:
     """Texts in order, in lists of about `most` characters; a longer text ends its list."""
     part, size = [], 0
     for t in texts:

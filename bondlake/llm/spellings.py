@@ -41,7 +41,7 @@ def count_words(docs: DataFrame, least_letters: int = 7) -> DataFrame:
 
     def batches(it):
         for batch in it:
-            for part in in_parts(batch.column("text").to_pylist()):
+            for part in in_parts(t.as_py() for t in batch.column("text")):
                 found = Counter()
                 for text in part:
                     found.update(run.findall((text or "").translate(_CAPITALS)))
@@ -78,7 +78,7 @@ def near_words(words: DataFrame) -> DataFrame:
     def batches(it):
         for batch in it:
             place, done = batch.column("place").to_numpy(), 0
-            for part in in_parts(batch.column("word").to_pylist(), 200_000):
+            for part in in_parts((w.as_py() for w in batch.column("word")), 200_000):
                 word, kind, before, after = node_pairs(part)
                 code = place[done : done + len(part)][word] * 4 + kind
                 done += len(part)
