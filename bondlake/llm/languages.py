@@ -22,9 +22,9 @@ CHAIN = 128
 #: Words that a chain also looks at on either side, so that moves count between chains too.
 MARGIN = 12
 #: Words remembered by one Python worker; beyond it the memory is emptied and filled anew.
-MEMO_WORDS = 500_000
+MEMO_WORDS = 150_000
 #: Words labelled at once.
-WORDS_AT_ONCE = 400_000
+WORDS_AT_ONCE = 100_000
 UNDETERMINED = "und"
 
 #: Marks and digits that may stand around a word.
