@@ -115,20 +115,14 @@ def like_signatures(signatures: list[bytes], asked: int) -> Iterator[np.ndarray]
     return (np.flatnonzero((slots == one).sum(1) >= AGREED) for one in slots[:asked])
 
 
-def _meet(asking: DataFrame, members: DataFrame, together: int, like: Callable[[list, int], Iterator[np.ndarray]]) -> DataFrame:
-    """Compare all `asking` rows with all `members` of their family (`family`, `doc_id`, `value`).
+def _meet(members: DataFrame, asking: DataFrame, like: Callable[[list, int], Iterator[np.ndarray]]) -> DataFrame:
+    """Compare `asking` rows with the `members` of their family that are dealt to the same place (`x`, `y`).
 
-    Both sides are dealt into blocks, and each two blocks meet in a place of their own. Returns `family` and links
-    `a`, `b` that connect what is alike, and a row with a null `b` for each member without one.
+    Returns `family` and links `a`, `b` that connect what is alike, and a row with a null `b` for each member
+    without one.
     """
-    blocks = lambda rows, name: rows.groupBy("family").agg(F.ceil(F.count("*") / together).alias(name))
-    sizes = blocks(members, "across").join(blocks(asking, "down"), "family")
-    own = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n))
-    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     columns = ["family", "x", "y", "member", "doc_id", "value"]
-    dealt = members.join(sizes, "family").withColumns({"x": own("across"), "member": F.lit(True)}).withColumn("y", each("down")).select(columns).union(
-        asking.join(sizes, "family").withColumns({"y": own("down"), "member": F.lit(False)}).withColumn("x", each("across")).select(columns)
-    )
+    dealt = members.withColumn("member", F.lit(True)).select(columns).union(asking.withColumn("member", F.lit(False)).select(columns))
 
     def linked(family: int, rows: list[tuple]) -> list[tuple]:
         asked = sum(not member for member, _, _ in rows)
@@ -157,18 +151,24 @@ def _meet(asking: DataFrame, members: DataFrame, together: int, like: Callable[[
 
 
 def links_in_families(members: DataFrame, together: int, like: Callable[[list, int], Iterator[np.ndarray]], folder: str) -> DataFrame:
-    """Links `a`, `b` that connect all members of a family (`family`, `doc_id`, `value`) that are alike.
+    """Links `a`, `b` that connect all members of a family that are alike.
 
-    All are first compared with the family's first member. In a group of copies that settles nearly all of
-    them; only the others are then compared with every member.
+    `members` has `family`, `first_id` (the smallest `doc_id` there), `n` (its size), `doc_id` and the `value`
+    to compare, and should be stored, as it is read several times. All are first compared with the family's
+    first member. In a group of copies that settles nearly all of them; only the others are then compared with
+    every member. Both sides are dealt into blocks of `together`, and each two blocks meet in a place of their own.
     """
     spark = members.sparkSession
-    first = members.groupBy("family").agg(F.min("doc_id").alias("doc_id"))
-    _meet(members.join(first, ["family", "doc_id"]), members, together, like).write.parquet(f"{folder}/first")
+    own = lambda n: F.pmod(F.xxhash64("doc_id"), n)
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
+    across, down, zero = F.ceil(F.col("n") / together), F.ceil(F.col("n_others") / together), F.lit(0).cast("long")
+    asking = members.filter("doc_id = first_id").withColumns({"x": each(across), "y": zero})
+    _meet(members.withColumns({"x": own(across), "y": zero}), asking, like).write.parquet(f"{folder}/first")
     settled = spark.read.parquet(f"{folder}/first")
-    alone = settled.filter("b is null").select("family", F.col("a").alias("doc_id")).distinct()
-    others = members.join(alone, ["family", "doc_id"]).select("family", "doc_id", "value")
-    _meet(others, members, together, like).write.parquet(f"{folder}/others")
+    others = settled.filter("b is null").select("family", F.col("a").alias("doc_id")).distinct()
+    counts = others.groupBy("family").agg(F.count("*").alias("n_others"))
+    asking = members.join(others.join(counts, "family"), ["family", "doc_id"]).withColumns({"x": each(across), "y": own(down)})
+    _meet(members.join(counts, "family").withColumns({"x": own(across), "y": each(down)}), asking, like).write.parquet(f"{folder}/others")
     return settled.union(spark.read.parquet(f"{folder}/others")).filter("b is not null").select("a", "b")
 
 
@@ -189,16 +189,20 @@ def group_near_copies(docs: DataFrame, words: int = 3, percent: int = 85) -> Dat
     sets = index.filter("doc_id is not null and set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.first("signature").alias("signature"), F.first("keys").alias("keys")
     )
-    keys = sets.select("first_id", F.explode("keys").alias("family"))
-    shared = keys.groupBy("family").agg(F.count("*").alias("n")).filter("n > 1").select("family")
-    keys.join(shared, "family").write.parquet(f"{folder}/met")
-    met = spark.read.parquet(f"{folder}/met").join(sets.select("first_id", F.col("signature").alias("value")), "first_id")
-    near = links_in_families(met.select("family", F.col("first_id").alias("doc_id"), "value"), SIGNATURES, like_signatures, f"{folder}/signatures")
-    # The families grow with the corpus, so they are joined by a shuffle and never sent to every task unless small.
-    family_of = components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
-    members = docs.select(F.col("doc_id").cast("long"), F.col("text").alias("value")).join(family_of, "doc_id").select("family", "doc_id", "value")
+    sets.write.parquet(f"{folder}/sets")
+    sets = spark.read.parquet(f"{folder}/sets")
+    keys = sets.select(F.col("first_id").alias("doc_id"), F.explode("keys").alias("family"))
+    shared = keys.groupBy("family").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id")).filter("n > 1")
+    signatures = sets.select(F.col("first_id").alias("doc_id"), F.col("signature").alias("value"))
+    keys.join(shared, "family").join(signatures, "doc_id").write.parquet(f"{folder}/met")
+    near = links_in_families(spark.read.parquet(f"{folder}/met"), SIGNATURES, like_signatures, f"{folder}/signatures")
+    # The families grow with the corpus, so they are joined to the texts by a shuffle at every size.
+    # A family goes by its smallest id.
+    families = components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("family"), F.col("component").alias("first_id"))
+    families = families.join(families.groupBy("family").agg(F.count("*").alias("n")), "family")
+    docs.select(F.col("doc_id").cast("long"), F.col("text").alias("value")).join(families.hint("merge"), "doc_id").write.parquet(f"{folder}/members")
     same = functools.partial(like_texts, words=words, percent=percent)
-    linked = components(links_in_families(members, TEXTS, same, f"{folder}/texts"))
+    linked = components(links_in_families(spark.read.parquet(f"{folder}/members"), TEXTS, same, f"{folder}/texts"))
     firsts = sets.select("set_id", "first_id").join(linked.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         F.col("set_id"), F.coalesce("component", "first_id").alias("component")
     )
