@@ -60,10 +60,11 @@ def winners(bronze: DataFrame) -> DataFrame:
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """The buckets that count, each with the version and merge that wrote it."""
-    return spark.read.schema(LOG_SCHEMA).parquet(f"{path}/log/turn={_last_turn(spark, path)}")
+    return spark.read.schema(LOG_SCHEMA).parquet(f"{path}/log/turn={last_turn(spark, path)}")
 
 
-def _last_turn(spark: SparkSession, path: str) -> int:
+def last_turn(spark: SparkSession, path: str) -> int:
+    """Number of the last merge that counts, 0 for an empty state."""
     files = spark.read.schema(LOG_SCHEMA).parquet(f"{path}/log").inputFiles()
     return max(int(re.search(r"/turn=(\d+)/", f)[1]) for f in files)
 
@@ -132,7 +133,7 @@ def merge_batch(spark: SparkSession, state_path: str, batch: DataFrame, staging_
     counts = incoming.groupBy("family", "period", "slot").count().collect()  # bounded: 2^MOST_DEPTH for each year
     if not counts:
         return nothing
-    turn = _last_turn(spark, state_path) + 1
+    turn = last_turn(spark, state_path) + 1
     held = spark.read.schema(LOG_SCHEMA).parquet(f"{state_path}/log/turn={turn - 1}").collect()
     depths = _depths(held, counts, bucket_rows)
     hit = {(c["family"], c["period"], c["slot"] % (1 << depths[c["family"], c["period"]])) for c in counts}

@@ -8,12 +8,22 @@ from pyspark.sql import functions as F
 from bondlake.functions.dates import epoch_ms_to_date
 from bondlake.functions.numbers import exact_mean
 from bondlake.operators.refine import drop_invalid, latest_per_key, with_family
-from bondlake.schemas import BUSINESS_KEY, PRICE_COLUMNS, RECORD_COLUMNS, VERSION_COLUMN
+from bondlake.schemas import BUSINESS_KEY, PRICE_COLUMNS, RECORD_COLUMNS, TOPIC_OF_FAMILY, VERSION_COLUMN
 
 SERIES = ["family", "Tipo", "Data_Vencimento"]
 LOWEST = -(2**63)
 
 
+def topic_of_family() -> Column:
+    """The Bronze topic of a row's `family`."""
+    return F.create_map(*[F.lit(x) for pair in TOPIC_OF_FAMILY.items() for x in pair])[F.col("family")]
+
+
+def quoted_rows(silver: DataFrame) -> DataFrame:
+    """Silver rows that have a date and a buy price other than NaN."""
+    return silver.filter(F.col("Data_Base").isNotNull() & ~F.isnan("PUCompraManha"))
+
+
 def monthly_returns(silver: DataFrame) -> DataFrame:
     """First, last, lowest and highest buy price of each series and month, and the return since the month before.
 
@@ -21,8 +31,7 @@ def monthly_returns(silver: DataFrame) -> DataFrame:
     or with a NaN price are left out. The return is null without an earlier
     month or where that month closed at zero or below.
     """
-    quoted = silver.filter(F.col("Data_Base").isNotNull() & ~F.isnan("PUCompraManha"))
-    days = quoted.groupBy(*SERIES, "Data_Base").agg(F.max("PUCompraManha").alias("price"))
+    days = quoted_rows(silver).groupBy(*SERIES, "Data_Base").agg(F.max("PUCompraManha").alias("price"))
     months = days.groupBy(*SERIES, F.trunc("Data_Base", "month").alias("month")).agg(
         F.min_by("price", "Data_Base").alias("first_price"),
         F.max_by("price", "Data_Base").alias("last_price"),
@@ -55,6 +64,29 @@ def version_history(bronze: DataFrame) -> DataFrame:
     )
 
 
+def is_fixed_rate() -> Column:
+    """Rows of the fixed-rate family that carry a fixed-rate name and no linked one."""
+    name = F.lower("Tipo")
+    return (F.col("family") == "pre") & name.contains("prefixado") & ~name.contains("ipca")
+
+
+def is_linked() -> Column:
+    """Rows of the inflation-linked family that carry a linked name and no fixed-rate one."""
+    name = F.lower("Tipo")
+    return (F.col("family") == "ipca") & name.contains("ipca") & ~name.contains("prefixado")
+
+
+def mean_rates(silver: DataFrame) -> DataFrame:
+    """Mean buy rate of the fixed-rate and of the linked bonds for each quote day and maturity."""
+    rate = F.col("CompraManha")
+    return (
+        silver.filter(F.col("Data_Base").isNotNull() & F.col("Data_Vencimento").isNotNull() & ~F.isnan(rate))
+        .select("Data_Base", "Data_Vencimento", F.when(is_fixed_rate(), rate).alias("fixed"), F.when(is_linked(), rate).alias("linked"))
+        .groupBy("Data_Base", "Data_Vencimento")
+        .agg(exact_mean("fixed", 4).alias("fixed_rate"), exact_mean("linked", 4).alias("linked_rate"))
+    )
+
+
 def breakeven_inflation(silver: DataFrame) -> DataFrame:
     """Per quote day and fixed-rate maturity, the inflation that equals the linked bond of the nearest maturity.
 
@@ -62,16 +94,8 @@ def breakeven_inflation(silver: DataFrame) -> DataFrame:
     in order, where the nearest linked one is the last before or the next after;
     of two equally near the earlier counts.
     """
-    name = F.lower("Tipo")
-    fixed = (F.col("family") == "pre") & name.contains("prefixado") & ~name.contains("ipca")
-    linked = (F.col("family") == "ipca") & name.contains("ipca") & ~name.contains("prefixado")
     day = ["Data_Base", "Data_Vencimento"]
-    rates = (
-        silver.filter(F.col("Data_Base").isNotNull() & F.col("Data_Vencimento").isNotNull() & ~F.isnan("CompraManha"))
-        .select(*day, F.when(fixed, F.col("CompraManha")).alias("fixed"), F.when(linked, F.col("CompraManha")).alias("linked"))
-        .groupBy(*day)
-        .agg(exact_mean("fixed", 4).alias("fixed_rate"), exact_mean("linked", 4).alias("linked_rate"))
-    )
+    rates = mean_rates(silver)
     partner = F.when(F.col("linked_rate").isNotNull(), F.struct(F.col("Data_Vencimento").alias("maturity"), F.col("linked_rate").alias("rate")))
     per_day = Window.partitionBy("Data_Base")
     earlier = F.last(partner, ignorenulls=True).over(per_day.orderBy("Data_Vencimento").rowsBetween(Window.unboundedPreceding, 0))
@@ -115,8 +139,8 @@ def link_to_catalogue(bronze: DataFrame, instruments: DataFrame) -> tuple[DataFr
     return linked, unmatched
 
 
-def reconcile(source: DataFrame, lake: DataFrame) -> DataFrame:
-    """Quotes in which two sets of Bronze records differ, each judged by the row that Silver would keep.
+def compare_sides(source: DataFrame, lake: DataFrame) -> DataFrame:
+    """Quotes in which two sets of Bronze records differ, with the `status` and the row that each side keeps.
 
     Both sides go through one aggregate that keeps the greatest row per side, as
     Spark orders structs with nulls lowest and NaN highest.
@@ -140,9 +164,31 @@ def reconcile(source: DataFrame, lake: DataFrame) -> DataFrame:
         .when(stamp["source"] < stamp["lake"], "newer_in_lake")
         .otherwise("untracked")
     )
-    return keys.withColumn("status", status).filter(F.col("status").isNotNull()).select(
+    return keys.withColumn("status", status).filter(F.col("status").isNotNull())
+
+
+def reconcile(source: DataFrame, lake: DataFrame) -> DataFrame:
+    """Quotes in which two sets of Bronze records differ, each judged by the row that Silver would keep."""
+    return compare_sides(source, lake).select(
         "family",
         *BUSINESS_KEY,
         "status",
         *[F.col(f"{s}.{c}").alias(f"{s}_{c}") for c in (VERSION_COLUMN, "PUCompraManha") for s in ("source", "lake")],
     )
+
+
+def repairs(source: DataFrame, lake: DataFrame) -> DataFrame:
+    """Bronze records that bring the lake in line with the source where it lacks a quote or holds an older state.
+
+    A quote whose values changed without a new stamp is stamped one millisecond
+    above the lake's record, so that it outranks it.
+    """
+    stamp = F.when(F.col("status") == "untracked", F.coalesce(F.col(f"lake.{VERSION_COLUMN}") + 1, F.lit(0))).otherwise(
+        F.col(f"source.{VERSION_COLUMN}")
+    )
+    return (
+        compare_sides(source, lake)
+        .filter(F.col("status").isin("missing_in_lake", "outdated", "untracked"))
+        .select(topic_of_family().alias("topic"), *[F.col(f"source.{c}").alias(c) for c in PRICE_COLUMNS], *BUSINESS_KEY, stamp.alias(VERSION_COLUMN))
+        .select("topic", *RECORD_COLUMNS)
+    )

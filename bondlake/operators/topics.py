@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bondlake.functions.numbers import is_bad_decimal_comma, parse_decimal_comma
 from bondlake.schemas import OPTIONAL_RECORD_FIELDS, PRICE_COLUMNS, RECORD_COLUMNS
 
 MESSAGE_KEY = ["topic", "kafka_partition", "msg_offset"]
@@ -129,6 +130,39 @@ def accepted_records(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reason").isNull()).select(*MESSAGE_KEY, *typed)
 
 
+def recovered_records(classified: DataFrame) -> DataFrame:
+    """Messages refused only for numbers sent as text, as typed record columns.
+
+    The text may carry a decimal comma or point. A message with any other value of
+    a wrong type, or with text that is no plain number, is not among them. Each
+    field is read in a row of its own, and the rows are then put together again.
+    """
+    value, kind, text, field = F.col("value"), F.col("kind"), F.col("text"), F.col("field")
+    refused = classified.filter(F.col("reason") == "type_mismatch")
+    fields = refused.select(*MESSAGE_KEY, F.explode(F.try_variant_get(F.col("v"), "$", "map<string,variant>")).alias("field", "value")).select(
+        *MESSAGE_KEY,
+        "field",
+        F.schema_of_variant(value).alias("kind"),
+        F.try_variant_get(value, "$", "string").alias("text"),
+        F.try_variant_get(value, "$", "double").alias("number"),
+        F.try_variant_get(value, "$", "bigint").alias("whole"),
+    )
+    readable = (
+        F.when(kind == "VOID", True)
+        .when(field.isin(PRICE_COLUMNS + EXTRA_NUMBER_FIELDS), _is_number(kind) | ((kind == "STRING") & ~is_bad_decimal_comma(text)))
+        .when(field.isin(DATE_FIELDS), kind.isin(*_INTEGER_TYPES))
+        .when(field == "Tipo", kind == "STRING")
+        .otherwise(True)
+    )
+    number = F.when((kind == "STRING") & (text != "NaN"), parse_decimal_comma(text)).otherwise(F.col("number"))
+    read = {"Tipo": "text"} | {c: "whole" for c in DATE_FIELDS}
+    records = fields.withColumns({"readable": readable, "number": number}).groupBy(*MESSAGE_KEY).agg(
+        F.bool_and("readable").alias("readable"),
+        *[F.max(F.when(field == c, F.col(read.get(c, "number")))).alias(c) for c in RECORD_COLUMNS + EXTRA_NUMBER_FIELDS],
+    )
+    return records.filter("readable").drop("readable")
+
+
 def field_profile(messages: DataFrame) -> DataFrame:
     """Per topic and top-level field: messages having it, nulls, JSON types, first and last seen.
 

@@ -16,7 +16,7 @@ from bondlake.functions.dates import date_to_epoch_ms, derive_update_time, forma
 from bondlake.functions.numbers import format_decimal_comma
 from bondlake.functions.pricing import reference_price
 from bondlake.functions.text import decode_line, is_ascii, is_valid_utf8
-from bondlake.operators import routing
+from bondlake.operators import delta_load, routing
 from bondlake.plans.refine_jobs import silver
 from bondlake.schemas import (
     CSV_HEADER_LINE,
@@ -30,7 +30,7 @@ from bondlake.schemas import (
     topic_of_table,
 )
 from bondlake.session import run_folder
-from bondlake.sources import bronze_json, csv_lines, jdbc
+from bondlake.sources import bronze_json, csv_lines, jdbc, versions
 from bondlake.sources.tables import read_table
 
 # Source table receiving each family under the keyword rule.
@@ -222,6 +222,24 @@ def net_load(rows: DataFrame, file_table: DataFrame) -> tuple[DataFrame, bool]:
 
 
 
+def stage_lines(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Decode and check every data line once, write those that cannot load to `<folder>/quarantine`, return all.
+
+    A lost executor recomputes later steps from the staged lines rather than from the raw bytes.
+    """
+    checked = csv_lines.with_reason(ingest_lines(spark, root))
+    checked.select("file_name", "line_no", "text", "fields", "header_ok", "reason").write.parquet(f"{folder}/lines")
+    data = spark.read.parquet(f"{folder}/lines")
+    csv_lines.quarantine(data).write.parquet(f"{folder}/quarantine")
+    return data
+
+
+def read_source_tables(spark: SparkSession, url: str) -> DataFrame:
+    """Both source tables as they stand in the database."""
+    frames = [jdbc.read_quotes(spark, url, t).select(F.lit(t).alias("source_table"), *RECORD_COLUMNS) for t in SOURCE_TABLES]
+    return frames[0].unionByName(frames[1])
+
+
 def csv_ingest_to_source_job(spark: SparkSession, root: str, url: str | None = None) -> DataFrame:
     """Load the CSV files into the two source tables and return both tables read back.
 
@@ -230,12 +248,7 @@ def csv_ingest_to_source_job(spark: SparkSession, root: str, url: str | None = N
     """
     url = url or jdbc.private_url(spark, "ingest")
     folder = run_folder(spark, "csv_ingest")
-    # Every line is decoded and checked once; the staged result feeds both the quarantine and the
-    # load, and a lost executor recomputes from it rather than from the raw bytes.
-    checked = csv_lines.with_reason(ingest_lines(spark, root))
-    checked.select("file_name", "line_no", "text", "fields", "header_ok", "reason").write.parquet(f"{folder}/lines")
-    data = spark.read.parquet(f"{folder}/lines")
-    csv_lines.quarantine(data).write.parquet(f"{folder}/quarantine")
+    data = stage_lines(spark, root, folder)
     checks = data.groupBy("file_name").agg(F.bool_and("header_ok").alias("ok")).agg(
         F.count_if(F.col("ok")).alias("good"), F.count_if(~F.col("ok")).alias("bad")
     ).first()
@@ -247,8 +260,31 @@ def csv_ingest_to_source_job(spark: SparkSession, root: str, url: str | None = N
         part = kept.filter(F.col("source_table") == table)
         jdbc.load_quotes(part, url, table, "replace" if replace else "append")
         print(f"[ingest] {table}: {jdbc.count_rows(spark, url, table)} rows")
-    frames = [jdbc.read_quotes(spark, url, t).select(F.lit(t).alias("source_table"), *RECORD_COLUMNS) for t in SOURCE_TABLES]
-    return frames[0].unionByName(frames[1])
+    return read_source_tables(spark, url)
+
+
+def csv_delta_load_job(spark: SparkSession, root: str, url: str | None = None) -> DataFrame:
+    """Load repeated full exports into the two source tables as changes only, and return both tables.
+
+    Quotes whose values stay equal keep their stamp, so capture does not take them
+    again. Given the `url` of a database with both tables, the files are applied to
+    what these hold. The new tables and the counts per file are complete in the run
+    folder before the database is touched, so a load that stopped can be repeated.
+    """
+    folder = run_folder(spark, "csv_delta_load")
+    current = read_source_tables(spark, url) if url else None
+    url = url or jdbc.private_url(spark, "delta")
+    first_lines = csv_lines.decode_lines(lines(spark, root).filter(F.col("line_no") == 1), files(spark, root))
+    turns = delta_load.file_turns(files(spark, root).join(csv_lines.file_headers(first_lines), "file_name"))
+    quotes = routed_source_rows(csv_lines.typed_quotes(stage_lines(spark, root, folder)))
+    delta_load.steps(quotes, turns, current).write.parquet(f"{folder}/steps")
+    steps = spark.read.parquet(f"{folder}/steps")
+    versions.publish_together({"tables": delta_load.final_tables(steps), "changes": delta_load.changes_per_file(steps, turns)}, folder)
+    tables = versions.read_current(spark, folder, "tables")
+    for table in SOURCE_TABLES:
+        jdbc.load_quotes(tables.filter(F.col("source_table") == table), url, table, "replace")
+    print(f"[delta load] quotes added, updated, unchanged and deleted per file are in {folder}/changes")
+    return read_source_tables(spark, url)
 
 
 def bronze_records_from_csv(spark: SparkSession, root: str) -> DataFrame:

@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bondlake.functions.dates import MS_PER_DAY, ntz_literal, ntz_to_epoch_ms
-from bondlake.operators import schema_store, topics
+from bondlake.operators import merge, schema_store, topics
 from bondlake.schemas import DERIVED_STAMP_BASE_MS, PRICE_COLUMNS, RECORD_COLUMNS, topic_of_table
 from bondlake.session import run_folder
-from bondlake.sources import bronze_json, jdbc
+from bondlake.sources import bronze_json, jdbc, versions
 from bondlake.sources.tables import read_table
 from bondlake.streaming import capture
 
@@ -77,6 +77,28 @@ def topic_schema_store_job(spark: SparkSession, root: str, cut: str = "2024-01-0
     return schema_store.take_run(msgs.filter(early), state, 1).unionByName(schema_store.take_run(msgs.filter(~early), state, 2))
 
 
+def quarantine_recovery_job(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Recover quarantined messages whose only fault is numbers sent as text, and merge them into Silver.
+
+    `state` holds the quarantine and Silver's merge state; a run without one starts
+    both from the topic log. Recovered messages leave the quarantine only once they
+    are in Silver, so a run that stopped can be repeated, and the next run finds
+    none of them again.
+    """
+    if state is None:
+        state = run_folder(spark, "quarantine_recovery")
+        classified = topics.classify(messages(spark, root))
+        versions.publish(topics.quarantined(classified), f"{state}/quarantine")
+        merge.build_state(topics.accepted_records(classified), f"{state}/silver")
+    run = f"{state}/runs/{uuid.uuid4().hex}"
+    held = versions.read_current(spark, f"{state}/quarantine")
+    topics.recovered_records(topics.with_variant(held)).write.parquet(f"{run}/recovered")
+    recovered = spark.read.parquet(f"{run}/recovered")
+    merge.merge_batch(spark, f"{state}/silver", recovered, f"{run}/staging")
+    versions.publish(held.join(recovered, topics.MESSAGE_KEY, "left_anti").select(*held.columns), f"{state}/quarantine")
+    return recovered
+
+
 # --- records on topics -----------------------------------------------------------------------------
 
 
