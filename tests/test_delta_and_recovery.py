@@ -11,13 +11,14 @@ import pytest
 
 from bondlake.operators import delta_load, gold, topics
 from bondlake.operators.refine import refine_to_silver
+from bondlake.operators.series import repairs
 from bondlake.plans import csv_jobs
 from bondlake.plans.landing_jobs import source_as_records
 from bondlake.schemas import BUSINESS_KEY, PRICE_COLUMNS, RECORD_COLUMNS, SOURCE_TABLES
 from bondlake.sources import csv_lines
 from bondlake.sources.tables import read_table
 from bondlake.streaming import capture, kafka, live_lake
-from helpers import normalise
+from helpers import assert_matches_reference, normalise
 
 KEY = ["source_table", *BUSINESS_KEY]
 
@@ -108,6 +109,13 @@ def test_live_lake_survives_a_stop_between_silver_and_gold(spark, small, tmp_pat
     assert normalise(live_lake.read_gold(spark, lake).collect()) == gold_of(early.union(late))
 
 
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_repairs_match_reference(spark, data_dir, tables):
+    root = os.path.join(data_dir, tables)
+    source = source_as_records(read_table(spark, root, "source_quotes"))
+    assert_matches_reference(repairs(source, read_table(spark, root, "bronze_quotes")), root, "lake_repair")
+
+
 def test_second_repair_finds_nothing(spark, small, tmp_path):
     source, lake = source_as_records(read_table(spark, small, "source_quotes")), str(tmp_path)
     capture.open_topics(spark, SOURCE_TABLES, f"{lake}/bronze")
