@@ -58,48 +58,48 @@ def contexts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return words, around, counts
 
 
-def _log_shares(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def predict(w: dict[str, np.ndarray], words: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's inputs and hidden units, and how much speaks for every group and every word in its group.
 
-
-def predict(w: dict[str, np.ndarray], words: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Log-probabilities of every group, and of every word in the true word's group."""
-    seen = w["words"][around].reshape(len(around), -1)
-    hidden = np.tanh(seen @ w["inner"][:-1] + w["inner"][-1])
-    out = hidden @ w["outer"][:-1] + w["outer"][-1]
-    return seen, hidden, _log_shares(out[:, :GROUPS]), _log_shares(out[:, GROUPS:] + w["within"][words // GROUPS])
+    Words lie along the last axis, so that sums over groups add whole rows. The exponents of the result, at
+    most 0, are in proportion to the probabilities.
+    """
+    seen = w["words"].take(around, 0).reshape(len(around), -1)
+    hidden = np.tanh(w["inner"][:-1].T @ seen.T + w["inner"][-1][:, None])
+    out = (w["outer"][:-1].T @ hidden + w["outer"][-1][:, None]).reshape(2, GROUPS, -1)
+    out[1] += w["within"].T.take(words // GROUPS, 1)
+    out -= out.max(1, keepdims=True)
+    return seen, hidden, out
 
 
 def log_probabilities(w: dict[str, np.ndarray], words: np.ndarray, around: np.ndarray) -> np.ndarray:
     out = [np.empty(0)]
     for a in range(0, len(words), BATCH):
-        x, row = words[a : a + BATCH], np.arange(len(words[a : a + BATCH]))
-        _, _, group, word = predict(w, x, around[a : a + BATCH])
-        out.append(group[row, x // GROUPS] + word[row, x % GROUPS])
+        x = words[a : a + BATCH]
+        _, _, found = predict(w, x, around[a : a + BATCH])
+        true = found[[[0], [1]], np.stack([x // GROUPS, x % GROUPS]), np.arange(len(x))]
+        out.append((true - np.log(np.exp(found, out=found).sum(1))).sum(0))
     return np.concatenate(out)
 
 
 def learn(w: dict[str, np.ndarray], seen: dict[str, np.ndarray], words: np.ndarray, around: np.ndarray, rate: float = 0.05) -> None:
     """One step of gradient descent with a rate for each weight."""
-    inputs, hidden, group, word = predict(w, words, around)
-    row, n = np.arange(len(words)), np.float32(len(words))
-    wrong = np.exp(np.hstack([group, word]))
-    wrong[row, words // GROUPS] -= 1
-    wrong[row, GROUPS + words % GROUPS] -= 1
-    wrong /= n
-    back = (wrong @ w["outer"][:-1].T) * (1 - hidden**2)
-    one = np.ones((1, len(words)), np.float32)
-    slopes = {"outer": np.vstack([hidden.T, one]) @ wrong, "inner": np.vstack([inputs.T, one]) @ back}
-    slopes["within"] = np.eye(GROUPS, dtype=np.float32)[words // GROUPS].T @ wrong[:, GROUPS:]
-    to_words = (back @ w["inner"][:-1].T).reshape(-1, WIDTH)
-    touched, at = np.unique(around, return_inverse=True)
-    sums = np.stack([np.bincount(at.ravel(), column, len(touched)) for column in to_words.T], 1).astype(np.float32)
+    inputs, hidden, found = predict(w, words, around)
+    at, n = np.arange(len(words)), np.float32(len(words))
+    wrong = np.exp(found, out=found)
+    wrong /= wrong.sum(1, keepdims=True) * n
+    wrong[0, words // GROUPS, at] -= 1 / n
+    wrong[1, words % GROUPS, at] -= 1 / n
+    both = wrong.reshape(2 * GROUPS, -1)
+    back = (w["outer"][:-1] @ both) * (1 - hidden**2)
+    slopes = {"outer": np.vstack([hidden @ both.T, both.sum(1)]), "inner": np.vstack([inputs.T @ back.T, back.sum(1)])}
+    slopes["within"] = (wrong[1] @ np.eye(GROUPS, dtype=np.float32)[words // GROUPS]).T
+    to_words = (w["inner"][:-1] @ back).reshape(2 * SIDE, WIDTH, -1).transpose(1, 0, 2).reshape(WIDTH, -1)
+    places = around.T.ravel()
+    slopes["words"] = np.array([np.bincount(places, column, WORDS + 1) for column in to_words], np.float32).T
     for name, slope in slopes.items():
         seen[name] += slope**2
         w[name] -= rate * slope / np.sqrt(seen[name])
-    seen["words"][touched] += sums**2
-    w["words"][touched] -= rate * sums / np.sqrt(seen["words"][touched])
 
 
 def train(docs: DataFrame) -> np.ndarray:
