@@ -14,7 +14,7 @@ from bondlake.operators.refine import refine_to_silver, version_as_of
 from bondlake.plans.refine_jobs import write_family_silver
 from bondlake.schemas import GOLD_MEASURES, TOPIC_OF_FAMILY
 from bondlake.session import run_folder
-from bondlake.sources import bronze_json, versions
+from bondlake.sources import compaction, versions
 from bondlake.sources.tables import read_table
 
 
@@ -35,7 +35,7 @@ def refresh_lake(spark: SparkSession, families: Mapping[str, FamilyPaths]) -> di
     """
     report = {}
     for family, paths in families.items():
-        records = bronze_json.read_topic(spark, paths.bronze, TOPIC_OF_FAMILY[family])
+        records = compaction.read_compacted(spark, paths.bronze, TOPIC_OF_FAMILY[family])
         report[family] = write_family_silver(records, paths.silver, versions.publish)
         silver = versions.read_current(spark, paths.silver)
         versions.publish(gold_ops.summarize(silver, by=("Tipo",)), paths.gold)

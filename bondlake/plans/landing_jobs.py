@@ -2,7 +2,7 @@
 
 Covers incremental capture with saved marks, JSON record encoding, topic
 message quality (quarantine, gaps, redeliveries, field profiles, schema
-evolution), JDBC loads and reads, Bronze JSON files and compaction, and the
+evolution), JDBC loads and reads, Bronze JSON files, and the
 injection of dirty rows used to exercise the quality rules.
 """
 
@@ -254,23 +254,6 @@ def bronze_json_sink_job(spark: SparkSession, root: str, max_records: int = 100_
     return bronze_json.read_topics(spark, path, names)
 
 
-def compact_topic(spark: SparkSession, source: str, target: str, max_records: int) -> int:
-    """Rewrite a topic folder's records into files of at most `max_records`, under a new folder.
-
-    Readers keep using the old folder until they switch to the new one, which
-    is complete when this returns, so they never see a mix. The old files are
-    left for the caller's retention policy to remove. Returns the record count.
-    """
-    records = bronze_json.read_topic(spark, source)
-    n = records.count()
-    n_files = max(1, -(-n // max_records))
-    bronze_json.write_topic(records.repartition(n_files), target, max_records, mode="errorifexists")
-    written = bronze_json.read_topic(spark, target).count()
-    if written != n:
-        raise RuntimeError(f"compaction of {source} wrote {written} records, expected {n}")
-    return n
-
-
 def inject_anomalies(bronze_df: DataFrame, topic: str = topic_of_table("cotacoes_ipca")) -> DataFrame:
     """Four dirty rows built from the topic's three earliest complete records.
 

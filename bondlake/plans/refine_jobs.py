@@ -33,8 +33,8 @@ from bondlake.schemas import (
     SILVER_SCHEMA,
     TOPIC_OF_FAMILY,
 )
-from bondlake.session import run_folder, shared_root
-from bondlake.sources import versions
+from bondlake.session import run_folder
+from bondlake.sources import contents, versions
 from bondlake.sources.lake_files import count_datasets, layer_path, overwrite_parquet, read_parquet
 from bondlake.sources.tables import read_table
 
@@ -104,11 +104,11 @@ def read_silver(spark: SparkSession, lake: str) -> DataFrame:
     return gold_ops.union_by_name(frames)
 
 
-def write_gold(spark: SparkSession, lake: str) -> None:
+def write_gold(spark: SparkSession, lake: str, write: Callable[[DataFrame, str], None] = overwrite_parquet) -> None:
     """Summarise each family's Silver, read from storage, into its Gold folder."""
     for family in FAMILIES:
         silver_df = read_parquet(spark, layer_path(lake, family, "silver"), SILVER_FILE_SCHEMA)
-        overwrite_parquet(gold_ops.summarize(silver_df, by=("Tipo",)), layer_path(lake, family, "gold"))
+        write(gold_ops.summarize(silver_df, by=("Tipo",)), layer_path(lake, family, "gold"))
 
 
 def read_gold(spark: SparkSession, lake: str, with_family_column: bool = True) -> DataFrame:
@@ -149,8 +149,7 @@ def gold_ranking_sql_job(spark: SparkSession, root: str) -> DataFrame:
     key, then bond name), and the few Gold rows are checkpointed for the ranking.
     """
     source = bronze(spark, root)
-    shared_root(spark)  # a local session without a checkpoint folder gets one
-    gold = gold_ops.union_by_name([family_gold(source, f) for f in FAMILIES]).checkpoint()
+    gold = gold_ops.union_by_name([family_gold(source, f) for f in FAMILIES])
     return gold_ops.rank_by_mean_price(
         spark,
         gold,
@@ -187,11 +186,16 @@ def refine_with_readback_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parquet_verify_job(spark: SparkSession, root: str) -> DataFrame:
-    """Write Silver and Gold per family, then count every dataset read back from its path."""
+    """Write Silver and Gold per family, then count every dataset read back from its path.
+
+    The rows read back must also have the checksum of the rows written; other rows end the job with an error.
+    """
     lake = run_folder(spark, "parquet_verify")
-    write_silver(spark, bronze(spark, root), lake)
-    write_gold(spark, lake)
-    return count_datasets(spark, _datasets(lake))
+    write_silver(spark, bronze(spark, root), lake, contents.write_recorded)
+    write_gold(spark, lake, contents.write_recorded)
+    damaged = F.raise_error(F.concat(F.lit("changed since it was written: "), "dataset")).cast("bigint")
+    found = contents.check_contents(spark, dict(_datasets(lake)))
+    return found.select("dataset", F.when(F.col("intact"), F.col("n_rows")).otherwise(damaged).alias("n_rows"))
 
 
 def parquet_sink_job(spark: SparkSession, root: str) -> DataFrame:

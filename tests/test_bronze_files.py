@@ -5,11 +5,13 @@ from __future__ import annotations
 import glob
 import math
 import os
+import shutil
 import tempfile
 
-from bondlake.plans.landing_jobs import compact_topic
+import pytest
+
 from bondlake.schemas import BRONZE_RECORD_SCHEMA, RECORD_COLUMNS
-from bondlake.sources import bronze_json
+from bondlake.sources import bronze_json, compaction, contents
 
 # Made-up Bronze records for the test: NaN, nulls, zero and negative prices, a repeated record.
 ROWS = [
@@ -60,17 +62,57 @@ def test_nested_folders_add_no_column_and_empty_folder_reads_empty(spark):
     assert empty.count() == 0 and empty.columns == ["topic"] + RECORD_COLUMNS
 
 
-def test_compaction_keeps_every_record(spark):
+def test_compaction_replaces_files_in_one_step(spark):
     folder = tempfile.mkdtemp(prefix="bronze-")
-    bronze_json.write_topic(frame(spark).repartition(5), f"{folder}/small", max_records=1)
-    n = compact_topic(spark, f"{folder}/small", f"{folder}/big", max_records=3)
-    assert n == len(ROWS)
-    sizes = [sum(1 for _ in open(f)) for f in glob.glob(f"{folder}/big/*.json")]
-    assert max(sizes) <= 3 and len(sizes) < len(glob.glob(f"{folder}/small/*.json"))
-    back = bronze_json.read_topic(spark, f"{folder}/big", "t").collect()
-    assert same([tuple(r) for r in back], ROWS)
-    again = compact_topic(spark, f"{folder}/big", f"{folder}/again", max_records=3)
-    assert again == n
+    bronze_json.write_topic(frame(spark).repartition(5), folder, max_records=1)
+    before = compaction.read_compacted(spark, folder, "t")
+    landed = glob.glob(f"{folder}/*.json")
+    assert compaction.compact(spark, folder, max_records=3) == len(ROWS)
+    after = compaction.read_compacted(spark, folder, "t")
+    files = [f.removeprefix("file://") for f in after.inputFiles()]
+    sizes = [sum(1 for _ in open(f)) for f in files]
+    assert max(sizes) <= 3 and len(sizes) < len(landed) and not {*files} & {*landed}
+    # A reader that began earlier, a plain reader and a new one see the same records.
+    for rows in (before, bronze_json.read_topic(spark, folder, "t"), after):
+        assert same([tuple(r) for r in rows.collect()], ROWS)
+    assert compaction.replaced_files(spark, folder).count() == sum(os.path.getsize(f) > 0 for f in landed)
+    # Records that land later count at once, and compacting again changes none.
+    bronze_json.write_topic(frame(spark), folder)
+    for _ in range(2):
+        assert same([tuple(r) for r in compaction.read_compacted(spark, folder, "t").collect()], ROWS + ROWS)
+        compaction.compact(spark, folder, max_records=100)
+    assert len(compaction.read_compacted(spark, folder).inputFiles()) == 1
+    assert compaction.compact(spark, folder) == 0
+
+
+def test_large_files_stay_and_failures_change_nothing(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="bronze-")
+    bronze_json.write_topic(frame(spark).coalesce(1), folder)
+    large = os.path.getsize(glob.glob(f"{folder}/*.json")[0])
+    bronze_json.write_topic(frame(spark).repartition(5), folder, max_records=1)
+    with monkeypatch.context() as broken:
+        broken.setattr(compaction, "_listed", lambda s, p, real=compaction._listed: real(s, p) if p == folder else 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            compaction.compact(spark, folder, keep_bytes=large)
+    assert same([tuple(r) for r in compaction.read_compacted(spark, folder, "t").collect()], ROWS + ROWS)
+    assert compaction.compact(spark, folder, keep_bytes=large) == len(ROWS)
+    assert same([tuple(r) for r in compaction.read_compacted(spark, folder, "t").collect()], ROWS + ROWS)
+
+
+def test_changed_values_are_found_though_the_count_is_right(spark):
+    folder = tempfile.mkdtemp(prefix="contents-")
+    rows = spark.range(100).selectExpr("id", "if(id % 2 = 0, id, null) AS a", "if(id % 2 = 0, null, id) AS b")
+    contents.write_recorded(rows.repartition(3), f"{folder}/kept")
+    contents.write_recorded(rows.limit(0), f"{folder}/empty")
+    changes = {"changed": "if(id = 7, 8, id) AS id, a, b", "swapped": "id, b AS a, a AS b"}
+    for name, columns in changes.items():
+        contents.write_recorded(rows, f"{folder}/{name}")
+        shutil.copytree(f"{folder}/{name}/_content", f"{folder}/{name}_again/_content")
+        rows.createOrReplaceTempView("rows_to_change")
+        spark.sql(f"SELECT {columns} FROM rows_to_change").write.mode("append").parquet(f"{folder}/{name}_again")
+    names = ["kept", "empty", "changed_again", "swapped_again"]
+    found = contents.check_contents(spark, {n: f"{folder}/{n}" for n in names}).collect()
+    assert [tuple(r) for r in found] == [("kept", 100, True), ("empty", 0, True), ("changed_again", 100, False), ("swapped_again", 100, False)]
 
 
 def test_sink_job_respects_a_small_file_limit(spark, data_dir):

@@ -105,12 +105,32 @@ def test_a_load_with_one_stamp_still_splits(spark, root):
     rows = rows.withColumn("dt_update", F.lit("2026-01-02 03:04:05").cast("timestamp_ntz"))
     jdbc.load_quotes(rows, url, "quotes", "replace")
     ranges = jdbc.sized_ranges(spark, url, "quotes", rows_per_range=100)
-    assert len(ranges) == -(-rows.count() // 100)
+    assert 0 <= len(ranges) - -(-rows.count() // 100) <= rows.count() // 100
     read = jdbc.read_quotes(spark, url, "quotes", ranges=ranges)
     assert read.rdd.getNumPartitions() == len(ranges)
+    assert max(r["count"] for r in read.groupBy(F.spark_partition_id()).count().collect()) <= 100
     assert normalise([tuple(r) for r in read.collect()]) == normalise([tuple(r) for r in rows.collect()])
 
 
+def test_ranges_of_a_crowded_month_stay_even(spark):
+    # Made-up table: nine of ten rows were stamped in one month, some rows have no stamp or no quote date.
+    stamp = "CASE WHEN id % 50 = 7 THEN NULL WHEN id % 10 = 0 THEN timestamp_ntz'2015-01-01' + make_dt_interval(id) ELSE timestamp_ntz'2024-03-01 23:59:59' + make_dt_interval(id % 30) END"
+    rows = spark.range(3000).selectExpr(
+        *[f"double(id) AS {c}" for c in RECORD_COLUMNS[:5]],
+        "timestamp_ntz'2030-01-01' AS Data_Vencimento",
+        "CASE WHEN id % 11 > 0 THEN timestamp_ntz'2020-01-01' + make_dt_interval(id % 400) END AS Data_Base",
+        "'bond' AS Tipo",
+        f"{stamp} AS dt_update",
+    ).select(*RECORD_COLUMNS)
+    url = jdbc.private_url(spark, "crowded")
+    jdbc.load_quotes(rows, url, "quotes", "replace")
+    for most in (200, 60):
+        read = jdbc.read_quotes(spark, url, "quotes", ranges=jdbc.sized_ranges(spark, url, "quotes", rows_per_range=most))
+        sizes = [r["count"] for r in read.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 3000 and max(sizes) <= most and max(sizes) <= 2 * 3000 / len(sizes)
+        assert normalise([tuple(r) for r in read.collect()]) == normalise([tuple(r) for r in rows.collect()])
+
+
 def test_second_capture_takes_only_new_rows(spark, root):
     state = run_folder(spark, "capture_state")
     first = landing_jobs.incremental_capture_job(spark, root, state=state).count()
