@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bondlake.operators.topics import MESSAGE_KEY, distinct_messages, json_type_name, with_variant
 from bondlake.schemas import RECORD_COLUMNS
+from bondlake.session import run_folder
 
 #: Every topic starts with these fields.
 FIRST_FIELDS = {c: "string" if c == "Tipo" else "number" for c in RECORD_COLUMNS}
@@ -23,8 +24,28 @@ COLUMN_TYPES = {"number": "double", "boolean": "boolean"}
 
 def value_kind(value: Column) -> Column:
     """JSON type of a value; the text 'NaN', which stands for a number or a text, is `nan`."""
-    kind = json_type_name(F.schema_of_variant(value))
-    return F.when((kind == "string") & (F.try_variant_get(value, "$", "string") == "NaN"), "nan").otherwise(kind)
+
+    def named(variant_type: Column) -> Column:
+        is_nan = (variant_type == "STRING") & (F.try_variant_get(value, "$", "string") == "NaN")
+        return F.when(is_nan, "nan").otherwise(json_type_name(variant_type))
+
+    # Inside an array's transformation the value's type is found once, though its name takes several comparisons.
+    return F.transform(F.array(F.schema_of_variant(value)), named)[0]
+
+
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Each message that is a JSON object once, with its fields' `values` and their `kinds`, read back from storage.
+
+    Parsing costs most of a run, and every later step starts from these rows. They lie in a folder per topic,
+    so that landing a topic reads its own messages only.
+    """
+    folder = run_folder(messages.sparkSession, "parsed_messages")
+    values = F.try_variant_get("v", "$", "map<string,variant>").alias("values")
+    parsed = with_variant(distinct_messages(messages)).select(*MESSAGE_KEY, "msg_ts", "msg_value", values)
+    parsed = parsed.withColumn("kinds", F.transform_values("values", lambda _, value: value_kind(value)))
+    parsed.write.partitionBy("topic").parquet(folder)
+    # Only objects have a map of values. Filtered before the write, Spark would parse every message once more.
+    return messages.sparkSession.read.schema(parsed.schema).parquet(folder).filter("values IS NOT NULL")
 
 
 def read_store(spark: SparkSession, state: str, run: int) -> DataFrame:
@@ -65,8 +86,7 @@ def take_run(messages: DataFrame, state: str, run: int) -> DataFrame:
     run with a value there that is not null) and `n_refused` (those whose value has another type).
     """
     spark = messages.sparkSession
-    parsed = with_variant(distinct_messages(messages)).filter("is_object")
-    objects = parsed.withColumn("kinds", F.transform_values(F.try_variant_get("v", "$", "map<string,variant>"), lambda _, value: value_kind(value)))
+    objects = _parsed(messages)
     _grown(read_store(spark, state, run - 1), objects, run).write.parquet(f"{state}/schemas/run={run}")
     store = read_store(spark, state, run)
     types = store.groupBy("topic").agg(F.map_from_entries(F.collect_list(F.struct("field", "type"))).alias("types"))
@@ -87,8 +107,7 @@ def take_run(messages: DataFrame, state: str, run: int) -> DataFrame:
             F.try_variant_get(F.try_element_at("values", F.lit(f)), "$", COLUMN_TYPES.get(of_topic[f], "string")).alias(name)
             for f, name in column_names(list(of_topic)).items()
         ]
-        rows = accepted.filter(F.col("topic") == topic).withColumn("values", F.try_variant_get("v", "$", "map<string,variant>"))
-        rows.select("kafka_partition", "msg_offset", *columns).write.parquet(f"{state}/records/{topic}/run={run}")
+        accepted.filter(F.col("topic") == topic).select("kafka_partition", "msg_offset", *columns).write.parquet(f"{state}/records/{topic}/run={run}")
     seen = checked.select("topic", "at_fault", F.explode("kinds").alias("field", "kind")).filter("kind != 'null'").groupBy("topic", "field").agg(
         F.count("*").alias("n_values"), F.count_if(F.array_contains("at_fault", F.col("field"))).alias("n_refused")
     )

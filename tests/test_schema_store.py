@@ -76,3 +76,9 @@ def test_new_fields_and_changed_types(spark):
     assert sorted(r.at_fault for r in refused) == [["Tipo"], ["note"], ["tipo"]]
     landed = schema_store.topic_table(spark, state, "t", 2).orderBy("msg_offset").collect()
     assert [(r.Tipo, r.note) for r in landed] == [("A", None), ("B", None), ("C", '{"x":1}')]
+
+
+def test_messages_are_parsed_once(spark, small):
+    run = schema_store.take_run(landing_jobs.messages(spark, small), run_folder(spark, "schemas"), 1)
+    plan = run._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "parquet" in plan and "parse" not in plan.replace("parsed_messages", "")
