@@ -97,31 +97,26 @@ def late_versions(bronze: DataFrame, chunk: int = 100_000) -> DataFrame:
 
     "Newer earlier" is a prefix maximum of dt_update in offset order per
     (topic, key). To keep a hot key from landing in one task, offsets are cut
-    into chunks: a running maximum inside each (topic, key, chunk), plus the
-    maximum of all earlier chunks, computed over one row per chunk.
+    into chunks. A chunk starts with a row that carries the maximum of all
+    earlier chunks, so one sorted pass over the chunk finds both.
     """
-    # As one struct the key is never null itself, so a plain equality join matches null parts too and
-    # keeps the partitioning that the join's larger side already has.
-    key = F.struct("topic", *BUSINESS_KEY).alias("key")
-    offset = F.col("record_offset")
-    # One hash partitioning on (key, chunk) serves the copy removal (copies share every column, so
-    # they meet in one partition), the in-chunk window, the per-chunk maxima and the join.
-    records = (
-        bronze.filter(F.col("dt_update").isNotNull())
-        .select(key, (offset - F.pmod(offset, F.lit(chunk))).alias("chunk"), "record_offset", "dt_update")
-        .repartition("key", "chunk")
-        .distinct()
+    key, offset = ["topic", *BUSINESS_KEY], F.col("record_offset")
+    records = bronze.filter(F.col("dt_update").isNotNull()).select(
+        *key, (offset - F.pmod(offset, F.lit(chunk))).alias("chunk"), "record_offset", "dt_update"
     )
-    in_chunk = Window.partitionBy("key", "chunk").orderBy("record_offset").rowsBetween(Window.unboundedPreceding, -1)
-    with_local = records.withColumn("local_max", F.max("dt_update").over(in_chunk))
-    chunk_max = records.groupBy("key", "chunk").agg(F.max("dt_update").alias("chunk_max"))
-    before = Window.partitionBy("key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    prior = chunk_max.select("key", "chunk", F.max("chunk_max").over(before).alias("prior_max"))
+    before = Window.partitionBy(*key).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunk_max = records.groupBy(*key, "chunk").agg(F.max("dt_update").alias("chunk_max"))
+    carried = chunk_max.select(
+        *key, "chunk", F.lit(None).cast("long").alias("record_offset"), F.max("chunk_max").over(before).alias("dt_update")
+    ).filter(F.col("dt_update").isNotNull())
+    earlier = Window.partitionBy(*key, "chunk").orderBy(offset.asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    # A copy has its original's version, so copies make no record late and are dropped among the late ones only.
     return (
-        with_local.join(prior, ["key", "chunk"])
-        .withColumn("newer_dt_update", F.greatest("local_max", "prior_max"))
-        .filter(F.col("newer_dt_update") > F.col("dt_update"))
-        .select("key.topic", "record_offset", *[f"key.{c}" for c in BUSINESS_KEY], "dt_update", "newer_dt_update")
+        records.unionByName(carried)
+        .withColumn("newer_dt_update", F.max("dt_update").over(earlier))
+        .filter(F.col("record_offset").isNotNull() & (F.col("newer_dt_update") > F.col("dt_update")))
+        .select("topic", "record_offset", *BUSINESS_KEY, "dt_update", "newer_dt_update")
+        .distinct()
     )
 
 

@@ -54,3 +54,5 @@ def test_late_versions_and_audit_pre_aggregate(spark, small):
     assert "partial_" in audit or "Partial" in audit
     late = plan_text(quality.late_versions(refine_jobs.bronze(spark, small)))
     assert "chunk" in late
+    # Records are sorted once, with the maxima of earlier chunks among them.
+    assert "Join" not in late

@@ -152,3 +152,13 @@ def test_quote_gaps_against_python(spark, small):
                     expected.append((*key, a, b, d))
                 d += dt.timedelta(days=1)
     assert sorted(map(repr, got)) == sorted(map(repr, expected))
+
+
+def test_late_records_are_found_across_chunks_of_offsets(spark):
+    """Versions by offset, made up for this test; the record at offset 9 landed twice."""
+    versions = {0: 50, 1: 40, 5: None, 9: 45, 12: 60, 13: 60, 30: 55}
+    rows = [("t", k, "A", 1, None, v) for k, v in [*versions.items(), (9, 45)]] + [("u", 31, "A", 1, None, 1)]
+    bronze = spark.createDataFrame(rows, "topic string, record_offset long, Tipo string, Data_Vencimento long, Data_Base long, dt_update long")
+    for chunk in (1, 4, 10, 100):
+        late = quality.late_versions(bronze, chunk).select("record_offset", "dt_update", "newer_dt_update").collect()
+        assert sorted(map(tuple, late)) == [(1, 40, 50), (9, 45, 50), (30, 55, 60)]
