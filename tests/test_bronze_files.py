@@ -85,13 +85,25 @@ def test_compaction_replaces_files_in_one_step(spark):
     assert compaction.compact(spark, folder) == 0
 
 
+def test_compaction_copies_records_as_they_are(spark):
+    """A record made up for this test, with a field that the declared schema does not have."""
+    folder = tempfile.mkdtemp(prefix="bronze-")
+    line = '{"Tipo": "A", "note": 1.50}'
+    for k in range(3):
+        with open(f"{folder}/{k}.json", "w") as f:
+            f.write(f"{line}\n\n")
+    assert compaction.compact(spark, folder) == 3
+    files = compaction.read_compacted(spark, folder).inputFiles()
+    assert [r.value for r in spark.read.text(files).collect()] == [line] * 3
+
+
 def test_large_files_stay_and_failures_change_nothing(spark, monkeypatch):
     folder = tempfile.mkdtemp(prefix="bronze-")
     bronze_json.write_topic(frame(spark).coalesce(1), folder)
     large = os.path.getsize(glob.glob(f"{folder}/*.json")[0])
     bronze_json.write_topic(frame(spark).repartition(5), folder, max_records=1)
     with monkeypatch.context() as broken:
-        broken.setattr(compaction, "_listed", lambda s, p, real=compaction._listed: real(s, p) if p == folder else 1 / 0)
+        broken.setattr(compaction, "_listed", lambda s, p, *names, real=compaction._listed: real(s, p, *names) if p == folder else 1 / 0)
         with pytest.raises(ZeroDivisionError):
             compaction.compact(spark, folder, keep_bytes=large)
     assert same([tuple(r) for r in compaction.read_compacted(spark, folder, "t").collect()], ROWS + ROWS)
