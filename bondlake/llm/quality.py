@@ -94,7 +94,7 @@ def frequent_lines(docs: DataFrame, most_documents: int, folder: str) -> DataFra
     spark = docs.sparkSession
     hashes = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda l: _trimmed(l) != ""), _line_hash))
     lines = docs.select(_document(), F.col("source").alias("host"), F.explode(hashes).alias("line"))
-    # Once written, the tables' sizes are known: small ones are sent to every task, so that texts need no shuffle.
+    # Once written, the tables' sizes are known, and a small one is sent to every task.
     lines.groupBy("host", "line").agg(F.count_distinct("doc.text_hash").alias("texts"), F.min("doc.doc_id").alias("first_id")).filter(
         F.col("texts") > most_documents
     ).write.parquet(f"{folder}/frequent")
@@ -138,7 +138,8 @@ def judge(docs: DataFrame, most_documents: int = 30, most_boilerplate: float = 0
 def judge_rows(docs: DataFrame, most_documents: int = 30, most_boilerplate: float = 0.9) -> DataFrame:
     """As `judge`, with all columns but the text in `row`."""
     held = frequent_lines(docs, most_documents, run_folder(docs.sparkSession, "quality"))
-    rows = docs.select(_document(), F.struct(*(c for c in docs.columns if c != "text")).alias("row"), "text").join(held, "doc", "left")
+    # The held lines grow with the documents. Texts are dealt out to them at every size, so disk use grows in step.
+    rows = docs.select(_document(), F.struct(*(c for c in docs.columns if c != "text")).alias("row"), "text").join(held.hint("merge"), "doc", "left")
     whole = F.struct(F.col("text"), F.lit(0.0).alias("share"))
     cut = rows.select("row", "text", "origin", without_lines(F.col("text"), F.col("lines")).alias("cut"))
     cut = cut.select("row", "text", F.when(F.col("origin") & (F.col("cut.share") > most_boilerplate), whole).otherwise(F.col("cut")).alias("cut"))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from bondlake.llm import languages, licences, likelihood, preferences
+from bondlake.llm import languages, licences, likelihood, preferences, quality
 
 
 def test_held_out_languages(spark, data_dir):
@@ -182,3 +182,10 @@ def test_equal_turns_without_a_number_all_count(spark):
     chat = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
     row = preferences.preference_examples(chat, chat.filter("role = 'user'")).first()
     assert [p.text for p in row.chosen if not p.text.startswith("<")] == ["ok<|im_end|>\n", "yes<|im_end|>\n", "yes<|im_end|>\n"]
+
+
+def test_texts_meet_their_frequent_lines_the_same_way_at_every_size(spark):
+    docs = spark.createDataFrame([(k, f"menu\ntext {k}", "host") for k in range(40)], "doc_id long, text string, source string")
+    judged = quality.judge(docs)
+    assert "SortMergeJoin" in judged._jdf.queryExecution().executedPlan().toString()
+    assert {r.kept_text for r in judged.collect()} == {f"text {k}" for k in range(40)}
