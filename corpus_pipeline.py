@@ -60,7 +60,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     model = languages.learn(docs)
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    return _without(docs, languages.label_languages(docs, model).filter(F.col("score") < LEAST_SHARE))
+    # Once written, the few rejected ids are known to be few, and the texts need no shuffle to take them out.
+    folder = run_folder(spark, "mixed_languages")
+    languages.label_languages(docs, model).filter(F.col("score") < LEAST_SHARE).select("doc_id").write.parquet(folder)
+    return _without(docs, spark.read.parquet(folder))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

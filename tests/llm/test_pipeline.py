@@ -35,3 +35,12 @@ def test_whole_pipeline(spark):
         assert ends[-1] <= 1024
     tokens = {r.doc_id: r.length for r in places}
     assert tokens[201] < 0.6 * tokens[200]  # the passage stays once
+
+
+def test_mixed_languages_go_without_a_shuffle_of_texts(spark):
+    """Texts of two made-up languages, and one that has half of each."""
+    texts = [("a b c d " * 20, "xx"), ("q r s t " * 20, "yy")] * 20 + [("a b c d q r s t u v w " * 10, None)]
+    docs = spark.createDataFrame([(k, *t) for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert {r.doc_id for r in kept.collect()} >= set(range(40))
